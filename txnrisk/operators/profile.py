@@ -110,9 +110,9 @@ def summary_stats(df: DataFrame, group_col: str | None = None) -> DataFrame:
             continue
         long = df.select(*groups, *[F.col(n).cast(cast).alias(n) for n in names]) \
             .unpivot(groups, names, "column_name", "v")
-        # Exact mean of integers: a decimal sum cannot round.
-        mean_expr = (F.avg(F.col("v").cast("decimal(38,0)")).cast("double") if cast == "bigint"
-                     else F.avg("v"))
+        # Mean of integers from an exact decimal sum: one rounding, at the end.
+        mean_expr = (F.sum(F.col("v").cast("decimal(38,0)")).cast("double") / F.count("v")
+                     if cast == "bigint" else F.avg("v"))
         moments = long.groupBy(*groups, "column_name").agg(
             F.count("v").alias("n"), mean_expr.alias("mean"),
             F.stddev_samp(F.col("v").cast("double")).alias("stddev"),

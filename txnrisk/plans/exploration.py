@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.stats import money_sum
-from txnrisk.functions.timefeat import (hour_of_day, iso_weekday, parse_time, time_period,
-                                        valid_time, weekend_flag, with_time_features)
+from txnrisk.functions.timefeat import (hour_of_day, iso_weekday, time_period, valid_time,
+                                        weekend_flag, with_time_features)
 from txnrisk.operators import profile
 from txnrisk.plans.common import (SQL_HOUR, SQL_NEWTIME, SQL_PERIOD, SQL_WEEKEND, feed,
                                   sql_rate_columns, test, train)
+from txnrisk.sources.schemas import EXPORT_SCHEMA
 
 # Numeric columns behind the heat map, histograms and pair plot
 # (identifiers and times left out).
@@ -408,3 +409,96 @@ SELECT 'txn_train' AS table_name, count(*) AS rows FROM txn_train
 UNION ALL SELECT 'txn_test', count(*) FROM txn_test
 UNION ALL SELECT 'txn_feed', count(*) FROM txn_feed
 """
+
+
+# --- reference SQL for the profiling jobs ---------------------------------
+
+def _unpivot_sql(select: str, columns: list[str], name: str, value: str,
+                 include_nulls: bool = True) -> str:
+    nulls = " INCLUDE NULLS" if include_nulls else ""
+    return (f"(SELECT * FROM ({select}) UNPIVOT{nulls} "
+            f"({value} FOR {name} IN ({', '.join(columns)})))")
+
+
+_EXPORT_NUMERIC = [f.name for f in EXPORT_SCHEMA.fields if f.dataType.typeName() in
+                   ("long", "integer", "double")]
+_EXPORT_TEXT = [f.name for f in EXPORT_SCHEMA.fields if f.dataType.typeName() == "string"]
+_EXPORT_DOUBLE = [f.name for f in EXPORT_SCHEMA.fields if f.dataType.typeName() == "double"]
+
+NULL_PROFILE_SQL = "SELECT column_name, missing FROM " + _unpivot_sql(
+    "SELECT " + ", ".join(
+        f"count_if({c} IS NULL OR isnan({c})) AS {c}" if c in _EXPORT_DOUBLE
+        else f"count_if({c} IS NULL) AS {c}" for c in [f.name for f in EXPORT_SCHEMA.fields])
+    + " FROM txn_train", [f.name for f in EXPORT_SCHEMA.fields], "column_name", "missing")
+
+
+def _numeric_summary_sql(source: str, groups: str) -> str:
+    """Moments, extremes and nearest-rank quartiles of (groups, column_name, v) rows."""
+    g = f"{groups}, " if groups else ""
+    return f"""
+l AS ({source}),
+r AS (SELECT *, count(v) OVER (PARTITION BY {g}column_name) AS cnt,
+             row_number() OVER (PARTITION BY {g}column_name ORDER BY v) AS pos FROM l
+      WHERE v IS NOT NULL),
+q AS (SELECT {g}column_name, min(CASE WHEN pos >= 0.25 * cnt THEN v END) AS q1,
+             min(CASE WHEN pos >= 0.5 * cnt THEN v END) AS median,
+             min(CASE WHEN pos >= 0.75 * cnt THEN v END) AS q3 FROM r GROUP BY ALL),
+m AS (SELECT {g}column_name, count(v) AS n, avg(v) AS mean,
+             CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev,
+             min(v) AS min, max(v) AS max FROM l GROUP BY ALL)
+"""
+
+
+_SUMMARY_NUMERIC = _unpivot_sql(
+    "SELECT split, " + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _EXPORT_NUMERIC)
+    + " FROM (SELECT 'train' AS split, * FROM txn_train UNION ALL SELECT 'test', * FROM txn_test)",
+    _EXPORT_NUMERIC, "column_name", "v")
+_SUMMARY_TEXT = _unpivot_sql(
+    "SELECT split, " + ", ".join(_EXPORT_TEXT)
+    + " FROM (SELECT 'train' AS split, * FROM txn_train UNION ALL SELECT 'test', * FROM txn_test)",
+    _EXPORT_TEXT, "column_name", "v")
+SUMMARY_STATS_SQL = f"""
+WITH {_numeric_summary_sql("SELECT * FROM " + _SUMMARY_NUMERIC, "split")}
+SELECT m.split, m.column_name, n, mean, stddev, min, q1, median, q3, max,
+       CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text
+FROM m LEFT JOIN q ON m.split = q.split AND m.column_name = q.column_name
+UNION ALL
+SELECT split, column_name, count(v), NULL, NULL, NULL, NULL, NULL, NULL, NULL, min(v), max(v)
+FROM {_SUMMARY_TEXT} GROUP BY split, column_name
+"""
+
+_PLOT_LONG = _unpivot_sql(
+    "SELECT row_number() OVER () AS rid, "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in PLOT_COLUMNS) + " FROM txn_train",
+    PLOT_COLUMNS, "c", "v", include_nulls=False)
+
+CORRELATION_MATRIX_SQL = f"""
+WITH l AS (SELECT * FROM {_PLOT_LONG})
+SELECT a.c AS col_a, b.c AS col_b,
+       CASE WHEN count(*) >= 2 AND var_pop(a.v) > 0 AND var_pop(b.v) > 0
+            THEN CASE WHEN a.c = b.c THEN 1.0
+                      ELSE greatest(-1.0, least(1.0, corr(a.v, b.v))) END END AS r
+FROM l a JOIN l b ON a.rid = b.rid GROUP BY 1, 2
+"""
+
+_BINNED = f"""
+l AS (SELECT * FROM {_PLOT_LONG}),
+b AS (SELECT c, min(v) AS lo, max(v) AS hi FROM l GROUP BY c),
+x AS (SELECT l.rid, l.c, lo, hi,
+             CASE WHEN hi = lo THEN 1
+                  ELSE least(CAST(floor((v - lo) / (hi - lo) * CAST(10 AS DOUBLE)) AS INTEGER) + 1, 10)
+             END AS bin
+      FROM l JOIN b ON l.c = b.c)
+"""
+COLUMN_HISTOGRAMS_SQL = f"""
+WITH {_BINNED}
+SELECT c AS column_name, bin,
+       lo + CAST(bin - 1 AS DOUBLE) * (hi - lo) / CAST(10 AS DOUBLE) AS bin_low,
+       lo + CAST(bin AS DOUBLE) * (hi - lo) / CAST(10 AS DOUBLE) AS bin_high, count(*) AS count
+FROM x GROUP BY c, bin, lo, hi
+"""
+PAIR_DENSITY_SQL = f"""
+WITH {_BINNED}
+SELECT a.c AS col_a, b.c AS col_b, a.bin AS bin_a, b.bin AS bin_b, count(*) AS count
+FROM x a JOIN x b ON a.rid = b.rid AND a.c < b.c GROUP BY 1, 2, 3, 4
+"""
