@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import profile
-from txnrisk.operators.running import exact_quantiles, running_totals
+from txnrisk.operators.running import exact_quantiles, exact_quantiles_by_sort, running_totals
 
 
 def test_quartiles_and_sample_stddev(spark):
@@ -67,10 +67,41 @@ def test_running_totals_with_ranges_matches_single_window(spark):
     assert hot[-1][1] == 400
 
 
+def _nearest_rank(values, p):
+    s = sorted(v for v in values if v is not None)
+    return s[math.ceil(p * len(s)) - 1]
+
+
 def test_exact_quantiles_nearest_rank(spark):
     vals = [5.0, 1.0, 3.0, None, 2.0, 4.0, 4.0]
-    df = spark.createDataFrame([("a", v) for v in vals], "g string, v double")
-    r = exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}, values_per_range=2).first()
-    s = sorted(v for v in vals if v is not None)
-    expect = [s[math.ceil(p * len(s)) - 1] for p in (0.25, 0.5, 0.75)]
-    assert [r["q1"], r["q2"], r["q3"]] == expect
+    df = spark.createDataFrame([("a", v) for v in vals] + [("empty", None)], "g string, v double")
+    probs = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+    expect = [_nearest_rank(vals, p) for p in probs.values()]
+    sketch = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert [sketch["a"][n] for n in probs] == expect
+    assert [sketch["empty"][n] for n in probs] == [None, None, None]
+    ranged = exact_quantiles_by_sort(df, ["g"], "v", probs, values_per_range=2).first()
+    assert [ranged[n] for n in probs] == expect
+
+
+def test_exact_quantiles_of_large_integers_with_ties(spark):
+    # Card-number-like values beyond 2^53, with one value repeated many times.
+    base = 9_900_000_000_000_000
+    vals = [base + 3 * i for i in range(1, 400)] + [base + 7] * 300 + [None] * 5
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v bigint")
+    probs = {"a": 0.1, "b": 0.25, "c": 0.5, "d": 0.75, "e": 0.99}
+    got = exact_quantiles(df, ["g"], "v", probs, accuracy=100).first()
+    assert [got[n] for n in probs] == [_nearest_rank(vals, p) for p in probs.values()]
+
+
+def test_bracket_path_matches_sort_path(spark):
+    # A tiny range size forces the sketch-bracket path on small data.
+    rows = [(g, float((i * 7919) % 1000) / 10.0) for g in ("x", "y") for i in range(3000)]
+    rows += [("x", 42.0)] * 2000 + [("y", None)] * 10
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"a": 0.05, "b": 0.25, "c": 0.5, "d": 0.75, "e": 0.999}
+    fast = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=200,
+                                               values_per_range=100).collect()}
+    for g in ("x", "y"):
+        vals = [v for k, v in rows if k == g]
+        assert [fast[g][n] for n in probs] == [_nearest_rank(vals, p) for p in probs.values()]

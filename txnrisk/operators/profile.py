@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.stats import money_sum, rate_columns
-from txnrisk.operators.keys import null_safe_join
 from txnrisk.operators.running import exact_quantiles
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -91,9 +90,10 @@ def summary_stats(df: DataFrame, group_col: str | None = None) -> DataFrame:
 
     Numeric columns get moments and nearest-rank quartiles (the smallest
     value with at least p of the non-null values at or below it); string
-    columns get their least and greatest values by code point.  The
-    quartiles come from :func:`exact_quantiles`, which pre-aggregates to
-    distinct values and sorts value ranges in parallel.
+    columns get their least and greatest values by code point.  Moments and
+    a quantile sketch come from one aggregation per column type; the exact
+    quartiles then rank only the values the sketch brackets
+    (:func:`txnrisk.operators.running.exact_quantiles`).
     """
     groups = [group_col] if group_col else []
     fields = [f for f in df.schema.fields if f.name not in groups]
@@ -113,16 +113,13 @@ def summary_stats(df: DataFrame, group_col: str | None = None) -> DataFrame:
         # Mean of integers from an exact decimal sum: one rounding, at the end.
         mean_expr = (F.sum(F.col("v").cast("decimal(38,0)")).cast("double") / F.count("v")
                      if cast == "bigint" else F.avg("v"))
-        moments = long.groupBy(*groups, "column_name").agg(
-            F.count("v").alias("n"), mean_expr.alias("mean"),
-            F.stddev_samp(F.col("v").cast("double")).alias("stddev"),
-            F.min("v").cast("double").alias("min"), F.max("v").cast("double").alias("max"))
-        quart = exact_quantiles(long, [*groups, "column_name"], "v",
-                                {"q1": 0.25, "median": 0.5, "q3": 0.75})
-        quart = quart.select(*groups, "column_name",
-                             *[F.col(q).cast("double").alias(q) for q in ("q1", "median", "q3")])
-        part = null_safe_join(moments, quart, [*groups, "column_name"], "left")
+        moments = {"n": F.count("v"), "mean": mean_expr,
+                   "stddev": F.stddev_samp(F.col("v").cast("double")),
+                   "min": F.min("v").cast("double"), "max": F.max("v").cast("double")}
+        part = exact_quantiles(long, [*groups, "column_name"], "v",
+                               {"q1": 0.25, "median": 0.5, "q3": 0.75}, extra=moments)
         part = part.withColumns({"stddev": F.when(F.col("n") >= 2, F.col("stddev")),
+                                 **{q: F.col(q).cast("double") for q in ("q1", "median", "q3")},
                                  "min_text": F.lit(None).cast("string"),
                                  "max_text": F.lit(None).cast("string")})
         parts.append(part.select(*groups, *out_schema_cols))
@@ -142,30 +139,29 @@ def summary_stats(df: DataFrame, group_col: str | None = None) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns``, diagonal included.
 
-    Each unordered pair is computed once, in a single aggregation pass, over
-    the rows where both values are present; a constant column or fewer than
-    two such rows gives null.
+    Each row is expanded into one ``(pair, x, y)`` entry per unordered pair
+    and aggregated by pair with the pairwise regression sums, which skip an
+    entry when either value is missing.  The partial aggregate leaves one row
+    per pair and task before the shuffle.  A constant column or fewer than
+    two complete pairs gives null.
     """
     columns = list(columns)
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
-                 F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = (F.col(f"{p}{i}") for p in ("n", "sxx", "syy", "sxy"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        if a == b:
-            r = F.when(ok, F.lit(1.0))
-        else:
-            r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    entries = F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs]))
+    sums = df.select(entries).groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))))
+    same = F.struct(F.col("col_a"), F.col("col_b"), r.alias("r"))
+    swapped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.alias("r"))
+    # Off-diagonal pairs are emitted in both orders, the diagonal once.
+    return sums.select(F.inline(F.when(F.col("col_a") == F.col("col_b"), F.array(same))
+                                .otherwise(F.array(same, swapped))))
 
 
 def column_bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -231,13 +227,11 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
 def amount_by(df: DataFrame, keys: Sequence[str] | str, amount_col: str = "amt") -> DataFrame:
     """Rows, non-null amounts, exact total, extremes and nearest-rank quartiles per key."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    base = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(amount_col).alias("amount_rows"),
-        money_sum(amount_col).alias("total_amount"),
-        F.min(amount_col).alias("min_amount"), F.max(amount_col).alias("max_amount"))
-    quart = exact_quantiles(df.select(*keys, amount_col), keys, amount_col,
-                            {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    out = null_safe_join(base, quart, keys, "left")
+    out = exact_quantiles(df.select(*keys, amount_col), keys, amount_col,
+                          {"q1": 0.25, "median": 0.5, "q3": 0.75},
+                          extra={"rows": F.count(F.lit(1)), "amount_rows": F.count(amount_col),
+                                 "total_amount": money_sum(amount_col),
+                                 "min_amount": F.min(amount_col), "max_amount": F.max(amount_col)})
     return out.select(*keys, "rows", "amount_rows", "total_amount", "min_amount", "q1", "median",
                       "q3", "max_amount")
 

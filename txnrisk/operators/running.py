@@ -22,8 +22,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk.operators.keys import null_safe_join
+from txnrisk.session import cut_lineage
 
 # Distinct values one task sorts at most before a group is cut into ranges.
 DEFAULT_VALUES_PER_RANGE = 2_000_000
@@ -92,26 +94,120 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str,
     return out.drop("_order", "_range", *[f"_off_{n}" for n in names])
 
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probabilities: dict[str, float],
-                    values_per_range: int = DEFAULT_VALUES_PER_RANGE) -> DataFrame:
-    """Nearest-rank quantiles per group over non-null values.
+def exact_quantiles_by_sort(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                            probabilities: dict[str, float],
+                            values_per_range: int = DEFAULT_VALUES_PER_RANGE,
+                            ranges: int | None = None) -> DataFrame:
+    """Nearest-rank quantiles from running counts over every distinct value.
 
-    For each name and probability ``p`` the result holds the smallest value
-    ``v`` with at least a fraction ``p`` of the group's non-null values
-    ``<= v``.  Groups whose values are all null are absent; callers join.
+    For each name and probability ``p``: the smallest value ``v`` with at
+    least a fraction ``p`` of the group's non-null values ``<= v``.  Groups
+    whose values are all null are absent.
     """
     group_cols = list(group_cols)
     if not group_cols:
         df = df.withColumn("_all", F.lit(0))
-        return exact_quantiles(df, ["_all"], value_col, probabilities,
-                               values_per_range).drop("_all")
+        return exact_quantiles_by_sort(df, ["_all"], value_col, probabilities,
+                                       values_per_range, ranges).drop("_all")
     present = df.where(F.col(value_col).isNotNull())
     cum = running_totals(present, group_cols, value_col, {"n": F.count(F.lit(1))},
-                         values_per_range=values_per_range)
+                         values_per_range=values_per_range, ranges=ranges)
     # The group total is the running count at the group's largest value.
     totals = cum.groupBy(*group_cols).agg(F.max("cum_n").alias("_n"))
     cum = null_safe_join(cum, totals, group_cols)
     return cum.groupBy(*group_cols).agg(*[
         F.min(F.when(F.col("cum_n") >= F.lit(p) * F.col("_n"), F.col(value_col))).alias(name)
         for name, p in probabilities.items()])
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                    probabilities: dict[str, float], extra: dict[str, Column] | None = None,
+                    accuracy: int = 10_000,
+                    values_per_range: int = DEFAULT_VALUES_PER_RANGE) -> DataFrame:
+    """Exact nearest-rank quantiles per group without sorting every value.
+
+    For each name and probability ``p`` the result holds the smallest value
+    ``v`` with at least a fraction ``p`` of the group's non-null values
+    ``<= v``; every group of ``df`` gets a row (quantiles null when it has no
+    values), together with the ``extra`` aggregates.
+
+    Pass 1 computes ``extra``, the non-null count and a bounded-size
+    quantile sketch per group (rank error at most ``n / accuracy``).  When
+    no group holds more than ``values_per_range`` values, each group's
+    values are ranked by one ordered window (a bounded task).  Otherwise a
+    bracket ``[lo, hi]`` is read off the sketch around each target rank;
+    pass 2 counts, in one aggregation, the values below each bracket and the
+    distinct values inside it, and only those few values are ranked.  A
+    bracket that turns out not to hold the answer (the sketch's guarantee
+    failing) is recomputed from running counts over its whole group.
+    """
+    group_cols = list(group_cols)
+    if not group_cols:
+        df = df.withColumn("_all", F.lit(0))
+        return exact_quantiles(df, ["_all"], value_col, probabilities, extra,
+                               accuracy).drop("_all")
+    names = list(probabilities)
+    probs = [probabilities[n] for n in names]
+    margin = 3.0 / accuracy
+    lows = [max(0.0, p - margin) for p in probs]
+    highs = [min(1.0, p + margin) for p in probs]
+    v = F.col(value_col)
+    sketch = cut_lineage(df.groupBy(*group_cols).agg(
+        F.count(v).alias("_n"), F.percentile_approx(v, lows + highs, accuracy).alias("_b"),
+        *[e.alias(n) for n, e in (extra or {}).items()]))
+    largest = sketch.agg(F.max("_n")).first()[0] or 0
+    if largest <= values_per_range:
+        direct = exact_quantiles_by_sort(df, group_cols, value_col, probabilities, ranges=1)
+        out = null_safe_join(sketch.drop("_b", "_n"), direct, group_cols, "left")
+        return out.select(*group_cols, *(extra or {}).keys(), *names)
+
+    m = len(names)
+    present = null_safe_join(df.where(v.isNotNull()).select(*group_cols, value_col),
+                             sketch.select(*group_cols, "_b"), group_cols)
+    integral = isinstance(df.schema[value_col].dataType, (T.ByteType, T.ShortType,
+                                                          T.IntegerType, T.LongType))
+
+    def edge(k: int, sign: int) -> Column:
+        b = F.col("_b")[k]
+        if not integral:
+            return b  # the sketch returns stored values
+        # Integers beyond 2^53 pass through doubles inside the sketch; widen
+        # the bracket by a few units in the last place.
+        return b + F.lit(sign) * (F.shiftright(F.abs(b), 51) + F.lit(1))
+
+    entries = F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_q"),
+                 F.when(v < edge(i, -1), F.lit(None)).otherwise(v).alias("_v"),
+                 (v <= edge(m + i, 1)).alias("_keep"))
+        for i in range(m)]))
+    counted = present.select(*group_cols, entries).where("_keep") \
+        .groupBy(*group_cols, "_q", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    below = counted.where(F.col("_v").isNull()).select(*group_cols, "_q", F.col("_c").alias("_below"))
+    # A bracket holds about 6 n / accuracy values, ties collapsed.
+    inside = running_totals(counted.where(F.col("_v").isNotNull()), [*group_cols, "_q"], "_v",
+                            {"_k": F.sum("_c")},
+                            ranges=range_count(int(6 * largest / accuracy) + 1, values_per_range))
+    target = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_q") + 1) * F.col("_n")
+    scored = null_safe_join(null_safe_join(inside, below, [*group_cols, "_q"], "left"),
+                            sketch.select(*group_cols, "_n"), group_cols)
+    scored = scored.withColumn("_below", F.coalesce("_below", F.lit(0))) \
+        .withColumn("_target", target)
+    picks = scored.groupBy(*group_cols, "_q").agg(
+        F.min(F.when(F.col("_below") + F.col("cum__k") >= F.col("_target"), F.col("_v"))).alias("_pick"),
+        F.first("_below").alias("_below"), F.max("cum__k").alias("_inside"),
+        F.first("_target").alias("_target"))
+    # A pick is proven when the bracket holds the target rank.
+    ok = (F.col("_below") < F.col("_target")) & (F.col("_below") + F.col("_inside") >= F.col("_target"))
+    wide = picks.where(ok).groupBy(*group_cols).agg(*[
+        F.max(F.when(F.col("_q") == i, F.col("_pick"))).alias(n) for i, n in enumerate(names)])
+    out = cut_lineage(null_safe_join(sketch.drop("_b"), wide, group_cols, "left"))
+    unproven = F.lit(False)
+    for n in names:
+        unproven = unproven | F.col(n).isNull()
+    failed = out.where((F.col("_n") > 0) & unproven).select(*group_cols)
+    if failed.take(1):
+        redo = exact_quantiles_by_sort(null_safe_join(df, failed, group_cols), group_cols,
+                                       value_col, probabilities)
+        fixed = null_safe_join(out.drop(*names), redo, group_cols, "left")
+        out = out.where(~((F.col("_n") > 0) & unproven)).unionByName(fixed.select(*out.columns))
+    return out.select(*group_cols, *(extra or {}).keys(), *names)

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.running import running_totals
-from txnrisk.session import shared_dir
+from txnrisk.session import cut_lineage
 
 SMOTE_COLUMNS = ["amt", "lat", "long", "merch_lat", "merch_long"]
 _TARGET_SITES_PER_CELL = 4.0
@@ -74,9 +74,11 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
     points; no rows when ``m < 2``.  Exact unless ``slack`` is given.
     """
     spark = points.sparkSession
-    shared_dir(spark)  # intermediate results are checkpointed below it
     cols = list(cols)
-    pts = points.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(c) for c in cols])
+    # The minority rows are a small share of the table; materialise them once
+    # so that the search below never recomputes the upstream plan.
+    pts = cut_lineage(points.select(F.col(id_col).alias("id"),
+                                    *[F.col(c).cast("double").alias(c) for c in cols]))
     stats = pts.agg(F.count(F.lit(1)).alias("m"),
                     *[e for c in cols for e in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))]
                     ).first()
@@ -87,11 +89,11 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
 
     # 1. Sites and their first k + 1 members by id.
     sites = pts.groupBy(*cols).agg(F.count(F.lit(1)).alias("mult"), F.min("id").alias("site"))
-    sites = sites.checkpoint()
+    sites = cut_lineage(sites)
     members = pts.join(sites, cols, "inner").select("id", "site", "mult")
     w_site = Window.partitionBy("site").orderBy("id")
-    heads = members.withColumn("pos", F.row_number().over(w_site)).where(F.col("pos") <= k + 1) \
-        .select("site", F.col("id").alias("hid"), "pos").checkpoint()
+    heads = cut_lineage(members.withColumn("pos", F.row_number().over(w_site))
+                        .where(F.col("pos") <= k + 1).select("site", F.col("id").alias("hid"), "pos"))
 
     # 2. Grid search for sites that need outside neighbours.
     ranges = {c: (stats[f"hi_{c}"] - stats[f"lo_{c}"]) for c in cols}
@@ -104,7 +106,7 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
 
     sq = sites.select(*[F.col(c).alias(f"q_{c}") for c in cols], F.col("site").alias("q_site"),
                       (F.lit(k + 1) - F.col("mult")).alias("need"))
-    pending = sq.where(F.col("need") > 0).checkpoint()
+    pending = cut_lineage(sq.where(F.col("need") > 0))
     data = sites.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.col("site").alias("s_site"))
     outside_parts: list[DataFrame] = []
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
@@ -141,12 +143,13 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
             ratio, add = slack
             bound = F.greatest(F.col("edge") * ratio, F.col("edge") + add)
             ok = (F.col("found") == F.col("need")) & (F.col("last") <= bound)
-        flagged = top.join(summary.where(ok).select("q_site"), "q_site", "inner") \
-            .select(F.col("q_site").alias("site"), F.col("hid").alias("neighbour_idx"),
-                    "orank", "distance").checkpoint()
+        flagged = cut_lineage(
+            top.join(summary.where(ok).select("q_site"), "q_site", "inner")
+               .select(F.col("q_site").alias("site"), F.col("hid").alias("neighbour_idx"),
+                       "orank", "distance"))
         outside_parts.append(flagged)
         done = flagged.select(F.col("site").alias("q_site")).distinct()
-        pending = pending.join(done, "q_site", "left_anti").checkpoint()
+        pending = cut_lineage(pending.join(done, "q_site", "left_anti"))
         if covers:
             break
         width *= 2.0
@@ -206,15 +209,19 @@ def smote(model_df: DataFrame, k: int = 5, seed: int = 12, id_col: str = "row_id
         F.col(id_col).alias("row_idx"), F.lit(0).alias("copy_no"), F.lit(False).alias("is_synthetic"),
         F.lit(None).cast("bigint").alias("neighbour_idx"),
         *[c for c in model_df.columns if c != id_col])
+    eligible = F.col(label_col) == F.lit(1)
+    for c in cols:
+        eligible = eligible & F.col(c).isNotNull()
     counts = model_df.agg(F.count_if(F.col(label_col) == 0).alias("n0"),
-                          F.count_if(F.col(label_col) == 1).alias("n1")).first()
+                          F.count_if(F.col(label_col) == 1).alias("n1"),
+                          F.count_if(eligible).alias("m")).first()
     need = (counts["n0"] or 0) - (counts["n1"] or 0)
     if need <= 0:
         return originals
-    elig = eligible_points(model_df, cols, label_col)
-    m = elig.count()
+    m = counts["m"] or 0
     if m < 2:
         raise ValueError(f"SMOTE needs at least two eligible minority rows, found {m}")
+    elig = cut_lineage(eligible_points(model_df, cols, label_col))
     kk = min(k, m - 1)
     nbrs = neighbors if neighbors is not None else nearest_neighbors(elig, kk, id_col, cols, slack)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import curves
 from txnrisk.operators.features import MODEL_INPUTS
+from txnrisk.session import cut_lineage
 
 MODEL_SEED = 42
 
@@ -125,8 +126,8 @@ def cross_validate(model_df: DataFrame, cands: Sequence[Candidate],
     for f in range(folds):
         train_part = assigned.where(F.col("_fold") != f).drop("_fold")
         valid_part = assigned.where(F.col("_fold") == f).drop("_fold")
-        train_vec = training_vectors(balance(train_part)).checkpoint()
-        valid_vec = training_vectors(valid_part).checkpoint()
+        train_vec = cut_lineage(training_vectors(balance(train_part)))
+        valid_vec = cut_lineage(training_vectors(valid_part))
         n_valid = valid_vec.count()
 
         def task(c: Candidate, tv=train_vec, vv=valid_vec, fold=f, n=n_valid):

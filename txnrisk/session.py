@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "txnrisk", master: str | None = None,
@@ -57,3 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="txnrisk-")
     sc.setCheckpointDir(local)
     return local
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared folder, computing it only once.
+
+    A reliable checkpoint recomputes its input when writing; persisting
+    first lets the write read the cached blocks.  The cache is released once
+    the checkpoint files exist, and later reads come from those files, so a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
