@@ -15,6 +15,7 @@ aggregates over the per-score rows:
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,10 +122,10 @@ def binned_roc_auc(df: DataFrame, score_col: str, label_col: str = "label",
         groups = rows.groupBy(F.col("s").alias("g"))
     else:
         cuts = sorted(set(sketch["cuts"] or []))
-        cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
-        # Bucket = number of cut points below the score: groups (c_{j-1}, c_j].
-        groups = rows.withColumn("g", F.size(F.filter(cut_arr, lambda c: c < F.col("s")))) \
-            .groupBy("g")
+        # Bucketizer finds each score's range [c_j, c_j+1) by binary search.
+        splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="g").transform(rows)
+        groups = bucketed.groupBy("g")
     binned = groups.agg(F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("n"))
     if approx_distinct <= max_bins * 1.05:
         # The estimate may be low: merge consecutive scores into at most
