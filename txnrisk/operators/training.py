@@ -26,6 +26,7 @@ from txnrisk.operators.features import MODEL_INPUTS
 from txnrisk.session import cut_lineage
 
 MODEL_SEED = 42
+TREE_MEMORY_MB = 1024
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,16 @@ def estimator(c: Candidate, seed: int = MODEL_SEED):
     mapping = _PARAMS[c.family]
     kwargs = {mapping[k]: v for k, v in c.params.items() if k in mapping}
     common = {"featuresCol": "features", "labelCol": "label"}
+    # Execution settings only (the fitted trees are the same): node ids are
+    # cached between levels instead of re-walking every tree, and more nodes
+    # are split per pass over the data.
+    trees = {"cacheNodeIds": True, "maxMemoryInMB": TREE_MEMORY_MB}
     if c.family == "logistic_regression":
         return LogisticRegression(**common, **kwargs)
     if c.family == "random_forest":
-        return RandomForestClassifier(**common, seed=seed, **kwargs)
+        return RandomForestClassifier(**common, seed=seed, **trees, **kwargs)
     if c.family == "gradient_boosted_trees":
-        return GBTClassifier(**common, seed=seed, **kwargs)
+        return GBTClassifier(**common, seed=seed, **trees, **kwargs)
     raise ValueError(f"unknown model family {c.family!r}")
 
 
@@ -111,29 +116,46 @@ def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4) ->
         return [f.result() for f in futures]
 
 
+# Expected fitting cost by family, longest first: submitting long fits first
+# keeps them off the end of the critical path.
+_COST_ORDER = {"gradient_boosted_trees": 0, "random_forest": 1, "logistic_regression": 2}
+
+
+def fold_sets(model_df: DataFrame, balance: Callable[[DataFrame], DataFrame], folds: int = 2,
+              seed: int = MODEL_SEED) -> list[tuple[int, DataFrame, DataFrame, int]]:
+    """Per fold: balanced training vectors of the other folds, the fold's own
+    validation vectors and its row count; folds are prepared concurrently
+    and checkpointed once, to be shared by every candidate."""
+    assigned = model_df.withColumn("_fold", fold_column("row_idx", folds, seed))
+
+    def prepare(f: int):
+        train_part = assigned.where(F.col("_fold") != f).drop("_fold")
+        valid_part = assigned.where(F.col("_fold") == f).drop("_fold")
+        train_vec = cut_lineage(training_vectors(balance(train_part)))
+        valid_vec = cut_lineage(training_vectors(valid_part))
+        return f, train_vec, valid_vec, valid_vec.count()
+
+    return run_parallel([lambda f=f: prepare(f) for f in range(folds)], folds)
+
+
 def cross_validate(model_df: DataFrame, cands: Sequence[Candidate],
                    balance: Callable[[DataFrame], DataFrame], folds: int = 2,
                    seed: int = MODEL_SEED, parallelism: int = 4) -> list[dict]:
-    """Mean-able ROC areas per (candidate, fold).
+    """ROC areas per (candidate, fold).
 
     For each fold, the other folds' rows are balanced with ``balance`` and
     every candidate is fitted on them; the area is measured on the fold's
-    own, unbalanced rows.  Balanced training rows and validation vectors
-    are checkpointed once per fold and shared by all candidates.
+    own, unbalanced rows.  All (candidate, fold) fits are submitted together,
+    the costliest families first.
     """
-    assigned = model_df.withColumn("_fold", fold_column("row_idx", folds, seed))
-    results = []
-    for f in range(folds):
-        train_part = assigned.where(F.col("_fold") != f).drop("_fold")
-        valid_part = assigned.where(F.col("_fold") == f).drop("_fold")
-        train_vec = cut_lineage(training_vectors(balance(train_part)))
-        valid_vec = cut_lineage(training_vectors(valid_part))
-        n_valid = valid_vec.count()
+    sets = fold_sets(model_df, balance, folds, seed)
+    ordered = sorted(cands, key=lambda c: (_COST_ORDER.get(c.family, 9), c.candidate_id))
 
-        def task(c: Candidate, tv=train_vec, vv=valid_vec, fold=f, n=n_valid):
-            model = fit(c, tv, seed)
-            return {"candidate_id": c.candidate_id, "fold": fold, "family": c.family,
-                    "validation_rows": n, "auc": score_auc(model, vv)}
+    def task(c: Candidate, fold: int, tv: DataFrame, vv: DataFrame, n: int) -> dict:
+        model = fit(c, tv, seed)
+        return {"candidate_id": c.candidate_id, "fold": fold, "family": c.family,
+                "validation_rows": n, "auc": score_auc(model, vv)}
 
-        results += run_parallel([lambda c=c: task(c) for c in cands], parallelism)
-    return results
+    jobs = [lambda c=c, s=s: task(c, *s) for c in ordered for s in sets]
+    results = run_parallel(jobs, parallelism)
+    return sorted(results, key=lambda r: (r["candidate_id"], r["fold"]))
