@@ -63,6 +63,9 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str,
     distinct = distinct.withColumn("_order", key)
 
     if ranges is None:
+        # Sizing the ranges needs one look at the distinct table; materialise
+        # it so the look and the ordering below share one computation.
+        distinct = cut_lineage(distinct)
         largest = (distinct.groupBy(*group_cols).count().agg(F.max("count")).first()[0]) or 0
         ranges = range_count(int(largest), values_per_range)
 

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Merge without a shuffle only up to this many input partitions per file.
+COALESCE_LIMIT = 4
+
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None, exact: bool = False,
                   partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet.
 
-    ``files`` bounds the number of data files: ``coalesce`` merges partitions
-    without a shuffle but cannot add any, so it gives at most ``files``;
-    ``exact=True`` round-robin repartitions to exactly ``files`` partitions
-    (one shuffle), so each file is non-empty when there are enough rows.
+    ``files`` bounds the number of data files.  ``exact=True`` round-robin
+    repartitions to exactly ``files`` partitions (one shuffle), so each file
+    is non-empty when there are enough rows.  Otherwise partitions are merged
+    without a shuffle (``coalesce``, which cannot add any) while that costs
+    little parallelism; when the input has many more partitions than
+    ``files`` a shuffle is used instead, so the upstream scan keeps all of
+    its tasks rather than running in ``files`` tasks.
     """
     if files is not None:
-        df = df.repartition(files) if exact else df.coalesce(files)
+        if exact or df.rdd.getNumPartitions() > COALESCE_LIMIT * files:
+            df = df.repartition(files)
+        else:
+            df = df.coalesce(files)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
