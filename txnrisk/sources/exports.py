@@ -36,8 +36,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | None =
     are inferred (one extra scan), and a blank header cell becomes ``_c0``.
     Takes any Hadoop path, object stores included.
     """
-    reader = spark.read.option("header", header).option("multiLine", False) \
-        .option("escape", '"')
+    # Leading and trailing blanks are part of a value (a category spelled
+    # with a trailing blank is another category), so none are trimmed.
+    reader = (spark.read.option("header", header).option("multiLine", False)
+              .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", True).csv(path)
