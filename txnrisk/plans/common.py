@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk import __version__
 from txnrisk.functions.timefeat import with_time_features
 from txnrisk.session import shared_dir
 from txnrisk.sources.exports import read_table
@@ -37,11 +38,13 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for the outputs of jobs over ``data_dir``.
 
     It lies below the shared checkpoint folder, in a subfolder named after
-    the input folder, so jobs over different inputs never mix their models
-    or tables.
+    the input folder (and the library version), so jobs over different
+    inputs never mix their models or tables.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "txnrisk", tag, *parts])
+    # The library version is part of the path: saved models and tables are
+    # only ever read back by the code that wrote them.
+    return "/".join([shared_dir(spark), "txnrisk", __version__, tag, *parts])
 
 
 def fresh_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
