@@ -54,3 +54,17 @@ def test_binned_area_exact_on_few_scores_and_close_on_many(spark, tied):
     approx = curves.binned_roc_auc(many, "score", max_bins=100).first()
     assert approx["bins_used"] <= 100
     assert abs(approx["auc_binned"] - exact) <= 0.01
+
+
+def test_threshold_table_on_ties(spark):
+    df = spark.createDataFrame([(s, y, 10.0 * (i + 1)) for i, (s, y) in enumerate(TIED)],
+                               "score double, label int, amt double")
+    rows = sorted(curves.threshold_table(df, "score").collect(), key=lambda r: -r["threshold"])
+    assert len(rows) == 8
+    assert [r["flagged"] for r in rows] == [1, 3, 4, 5, 6, 7, 9, 10]
+    first, tied, last = rows[0], rows[1], rows[-1]
+    assert (first["tp"], first["fp"], first["fn"], first["tn"]) == (1, 0, 3, 6)
+    assert (tied["tp"], tied["fp"]) == (2, 1)
+    assert (last["tp"], last["fn"], last["missed_amount"]) == (4, 0, 0.0)
+    assert last["caught_amount"] == 10.0 + 20.0 + 40.0 + 60.0
+    assert first["missed_amount"] == 20.0 + 40.0 + 60.0

@@ -148,3 +148,35 @@ def binned_roc_auc(df: DataFrame, score_col: str, label_col: str = "label",
                / (F.lit(2.0) * F.col("P").cast("double") * F.col("N").cast("double")))
         .alias("auc_binned"),
         F.col("bins_used").cast("int").alias("bins_used"))
+
+
+def threshold_table(df: DataFrame, score_col: str, label_col: str = "label",
+                    amount_col: str = "amt") -> DataFrame:
+    """Confusion cells and fraud money at every distinct score threshold.
+
+    A row is flagged at threshold ``t`` when its score is at least ``t``.
+    Per threshold (falling): ``flagged``, ``tp``, ``fp``, ``fn``, ``tn``,
+    ``caught_amount`` / ``missed_amount`` (exact sums of fraud amounts at or
+    above / below it), ``precision`` and ``recall``.  Rows with a null score
+    or label are left out.
+    """
+    rows = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
+    pos = F.col(label_col) == F.lit(1)
+    fraud_money = F.when(pos, F.col(amount_col).cast("decimal(18,2)"))
+    steps = running_totals(rows, [], score_col,
+                           {"p": F.count_if(pos), "n": F.count_if(~pos),
+                            "m": F.coalesce(F.sum(fraud_money), F.lit(0).cast("decimal(28,2)"))},
+                           descending=True)
+    # Three totals reach the driver; every row then reads them as literals.
+    tot = rows.agg(F.count_if(pos).alias("P"), F.count_if(~pos).alias("N"),
+                   F.sum(fraud_money).alias("M")).first()
+    P, N = tot["P"] or 0, tot["N"] or 0
+    M = tot["M"] if tot["M"] is not None else 0
+    tp, fp = F.col("cum_p"), F.col("cum_n")
+    return steps.select(
+        F.col(score_col).cast("double").alias("threshold"), (tp + fp).alias("flagged"),
+        tp.alias("tp"), fp.alias("fp"), (F.lit(P) - tp).alias("fn"), (F.lit(N) - fp).alias("tn"),
+        F.col("cum_m").cast("double").alias("caught_amount"),
+        (F.lit(M).cast("decimal(28,2)") - F.col("cum_m")).cast("double").alias("missed_amount"),
+        (tp / (tp + fp)).alias("precision"),
+        F.when(F.lit(P) > 0, tp / F.lit(P)).alias("recall"))

@@ -265,3 +265,24 @@ SELECT measure, value FROM (
   UNION ALL SELECT 'saved_amount', saved_amount FROM m
   UNION ALL SELECT 'missed_amount', missed_amount FROM m)
 """
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells and fraud money caught or missed at every score threshold."""
+    return curves.threshold_table(rule_scored_holdout(spark, data_dir), "score")
+
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH g AS (SELECT {_SCORE} AS s, count_if(is_fraud = 1) AS p, count_if(is_fraud <> 1) AS n,
+                  coalesce(sum(CASE WHEN is_fraud = 1 THEN CAST(amt AS DECIMAL(18,2)) END), 0) AS m
+           FROM txn_test WHERE amt IS NOT NULL GROUP BY 1),
+c AS (SELECT s, sum(p) OVER (ORDER BY s DESC) AS tp, sum(n) OVER (ORDER BY s DESC) AS fp,
+             sum(m) OVER (ORDER BY s DESC) AS cm FROM g),
+t AS (SELECT sum(p) AS pp, sum(n) AS nn, sum(m) AS mm FROM g)
+SELECT s AS threshold, CAST(tp + fp AS BIGINT) AS flagged, CAST(tp AS BIGINT) AS tp,
+       CAST(fp AS BIGINT) AS fp, CAST(pp - tp AS BIGINT) AS fn, CAST(nn - fp AS BIGINT) AS tn,
+       CAST(cm AS DOUBLE) AS caught_amount, CAST(mm - cm AS DOUBLE) AS missed_amount,
+       CAST(tp AS DOUBLE) / (tp + fp) AS precision,
+       CASE WHEN pp > 0 THEN CAST(tp AS DOUBLE) / pp END AS recall
+FROM c, t
+"""
