@@ -98,6 +98,27 @@ def fraud_probability(scored: DataFrame) -> DataFrame:
                                "prediction": F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))})
 
 
+# Bytes per training row (11 doubles in a dense vector plus the label and
+# row overhead) and the target bytes per partition of a training set.
+_ROW_BYTES = 160
+_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def fitting_set(vectors: DataFrame) -> DataFrame:
+    """Checkpoint a training set and size its partitions for iterative fits.
+
+    Tree and logistic fits run one job per level or iteration over the same
+    rows, so many small partitions cost scheduling time on every pass.  The
+    set is merged (a narrow coalesce, no shuffle) to about 128 MB per
+    partition, and never below one partition per core.
+    """
+    cut = cut_lineage(vectors)
+    rows = cut.count()
+    cores = cut.sparkSession.sparkContext.defaultParallelism
+    target = max(cores, -(-rows * _ROW_BYTES // _PARTITION_BYTES))
+    return cut.coalesce(target) if cut.rdd.getNumPartitions() > target else cut
+
+
 def fit(c: Candidate, train_vec: DataFrame, seed: int = MODEL_SEED) -> PipelineModel:
     """Fit one candidate; returned as a one-stage pipeline so it saves and loads generically."""
     return PipelineModel([estimator(c, seed).fit(train_vec)])
@@ -131,7 +152,7 @@ def fold_sets(model_df: DataFrame, balance: Callable[[DataFrame], DataFrame], fo
     def prepare(f: int):
         train_part = assigned.where(F.col("_fold") != f).drop("_fold")
         valid_part = assigned.where(F.col("_fold") == f).drop("_fold")
-        train_vec = cut_lineage(training_vectors(balance(train_part)))
+        train_vec = fitting_set(training_vectors(balance(train_part)))
         valid_vec = cut_lineage(training_vectors(valid_part))
         return f, train_vec, valid_vec, valid_vec.count()
 
