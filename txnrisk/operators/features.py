@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,6 +130,3 @@ def prepare_for_scoring(df: DataFrame, feature_model: PipelineModel) -> DataFram
     out = feature_model.transform(base)
     return strip_metadata(out, ["features"])
 
-
-def features_array(col: str = "features"):
-    return vector_to_array(F.col(col))

@@ -81,10 +81,6 @@ def null_profile(df: DataFrame) -> DataFrame:
     return wide.unpivot([], [f.name for f in df.schema.fields], "column_name", "missing")
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
-
-
 def summary_stats(df: DataFrame, group_col: str | None = None) -> DataFrame:
     """Typed per-column summary: n, mean, sample stddev, min, quartiles, max.
 
