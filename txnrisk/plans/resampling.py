@@ -92,3 +92,13 @@ def balanced_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot(["row_kind"], cols, "column_name", "v")
     return long.groupBy("row_kind", "column_name").agg(
         F.count("v").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"))
+
+
+# After balancing, the minority matches the majority (given at least two
+# eligible minority rows), so the counts follow from the input alone.
+BALANCED_CLASS_SKEW_SQL = """
+WITH c AS (SELECT count_if(is_fraud = 0) AS n0, count_if(is_fraud = 1) AS n1 FROM txn_train)
+SELECT n0 AS major, greatest(n0, n1) AS minor, greatest(n0 - n1, 0) AS synthetic,
+       CASE WHEN greatest(n0, n1) > 0 THEN n0 // greatest(n0, n1) END AS ratio
+FROM c
+"""
