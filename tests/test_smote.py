@@ -130,3 +130,15 @@ def test_no_pairs_beyond_block_for_isolated_clusters(spark):
         assert all((a >= 100) == (b >= 100) for b in v)
     assert got == brute_force(points, 3)
     assert not list(itertools.islice((a for a in got if len(got[a]) != 3), 1))
+
+
+def test_dense_cluster_is_resolved_on_finer_grids(spark):
+    # 600 distinct rows packed into a tiny corner next to a sparse spread:
+    # the crowded start cell sends its queries to finer grids; the answer
+    # stays exact.
+    points = {i: (0.001 * (i % 30), 30.0 + 0.0001 * (i // 30), -100.0 + 0.0003 * i, 31.0, -99.0)
+              for i in range(600)}
+    points.update({1000 + i: (float(10 + (i * 37) % 900), 25.0 + (i * 7) % 20, -120.0 + (i * 3) % 50,
+                              30.0, -100.0) for i in range(60)})
+    got = neighbour_lists(sm.nearest_neighbors(frame(spark, points), k=4))
+    assert got == brute_force(points, 4)

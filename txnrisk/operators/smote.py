@@ -13,8 +13,9 @@ Neighbour search never pairs every minority row with every other one:
    closer than the block's edge, because every site outside the block is at
    least that far away.  Uncertified queries move to a grid of twice the
    cell width; once the block spans the data every query is certified.
-   Dense regions certify on fine grids, sparse ones on coarse grids, so the
-   candidates per query stay bounded by local density.
+   Queries in crowded cells start on finer grids, so dense regions certify
+   on small cells and sparse ones on coarse cells; the candidates per query
+   stay bounded by local density.
 3. *Members.*  Each row gets its own site's other members first (distance
    0, by id), then the certified outside neighbours.
 
@@ -40,6 +41,9 @@ from txnrisk.session import cut_lineage
 
 SMOTE_COLUMNS = ["amt", "lat", "long", "merch_lat", "merch_long"]
 _TARGET_SITES_PER_CELL = 4.0
+# A cell holding more sites than this sends its queries to finer grids first.
+_CROWDED_CELL = 64
+_MAX_REFINEMENTS = 30
 _EDGE_GUARD = 1e-9
 
 
@@ -64,6 +68,37 @@ def _neighbor_schema() -> str:
     return "row_idx bigint, neighbour_idx bigint, rank int, distance double"
 
 
+def _start_levels(sites: DataFrame, gx: str, gy: str, width: float) -> DataFrame:
+    """``(site, start)`` for sites in crowded cells: the grid level (0 is
+    ``width``, -1 half of it, ...) at which their cell first holds at most
+    :data:`_CROWDED_CELL` sites.  Only sites still crowded are looked at
+    again, one aggregation per halving; sites absent from the result start
+    at level 0.
+    """
+    def crowded_at(df: DataFrame, w: float) -> DataFrame:
+        cell = {"cx": F.floor(F.col(gx) / w), "cy": F.floor(F.col(gy) / w)}
+        keyed = df.withColumns(cell)
+        occ = keyed.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("occ"))
+        full = occ.where(F.col("occ") > F.lit(_CROWDED_CELL)).select("cx", "cy")
+        return keyed.join(full, ["cx", "cy"], "left_semi").select("site", gx, gy)
+
+    levels = []
+    crowded = cut_lineage(crowded_at(sites.select("site", gx, gy), width))
+    level = 0
+    while level > -_MAX_REFINEMENTS and crowded.take(1):
+        level -= 1
+        still = cut_lineage(crowded_at(crowded, width * 2.0 ** level))
+        levels.append(crowded.join(still, "site", "left_anti")
+                      .select("site", F.lit(level).alias("start")))
+        crowded = still
+    if crowded.take(1):
+        levels.append(crowded.select("site", F.lit(level).alias("start")))
+    out = sites.sparkSession.createDataFrame([], "site bigint, start int")
+    for part in levels:
+        out = out.unionByName(part)
+    return out
+
+
 def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
                       cols: Sequence[str] = SMOTE_COLUMNS,
                       slack: tuple[float, float] | None = None) -> DataFrame:
@@ -104,19 +139,32 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
     width = math.sqrt(area * _TARGET_SITES_PER_CELL / max(n_sites, 1))
     width = min(max(width, span / 1e6), span)
 
-    sq = sites.select(*[F.col(c).alias(f"q_{c}") for c in cols], F.col("site").alias("q_site"),
-                      (F.lit(k + 1) - F.col("mult")).alias("need"))
+    # Queries in crowded cells start on finer grids: each halving of the
+    # width cuts a cell's share of a 2-D cluster about fourfold, so a dense
+    # cluster is resolved on small cells and never scanned as a whole.
+    starts = _start_levels(sites, gx, gy, width)
+    sq = sites.join(starts, "site", "left").select(
+        *[F.col(c).alias(f"q_{c}") for c in cols], F.col("site").alias("q_site"),
+        (F.lit(k + 1) - F.col("mult")).alias("need"),
+        F.coalesce(F.col("start"), F.lit(0)).alias("start"))
     pending = cut_lineage(sq.where(F.col("need") > 0))
     data = sites.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.col("site").alias("s_site"))
     outside_parts: list[DataFrame] = []
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    level = pending.agg(F.min("start")).first()[0] or 0
+    base_width = width
     while pending.take(1):
+        width = base_width * (2.0 ** level)
         covers = width >= span
+        active = pending.where(F.col("start") <= F.lit(level))
+        if not covers and not active.take(1):
+            level += 1
+            continue
         cells = data.withColumns({"cx": F.floor(F.col(f"s_{gx}") / width),
                                   "cy": F.floor(F.col(f"s_{gy}") / width)})
-        q = pending.withColumns({"qcx": F.floor(F.col(f"q_{gx}") / width),
-                                 "qcy": F.floor(F.col(f"q_{gy}") / width)})
+        q = active.withColumns({"qcx": F.floor(F.col(f"q_{gx}") / width),
+                                "qcy": F.floor(F.col(f"q_{gy}") / width)})
         probes = q.select("*", F.inline(offsets)).withColumns(
             {"cx": F.col("qcx") + F.col("dx"), "cy": F.col("qcy") + F.col("dy")})
         cand = probes.join(cells, ["cx", "cy"], "inner").where(F.col("s_site") != F.col("q_site"))
@@ -152,7 +200,7 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
         pending = cut_lineage(pending.join(done, "q_site", "left_anti"))
         if covers:
             break
-        width *= 2.0
+        level += 1
 
     # 3. Members: own site first (distance 0, by id), then outside neighbours.
     pos_of = heads.select(F.col("hid").alias("id"), F.col("pos").alias("own_pos"))
