@@ -111,15 +111,13 @@ GROUP BY a, p
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC areas of the continuous score and of the hard prediction."""
     scored = rule_scored_holdout(spark, data_dir)
-    a = curves.roc_auc(scored, "score").withColumnRenamed("auc", "auc_score")
-    b = curves.roc_auc(scored, "prediction").withColumnRenamed("auc", "auc_hard")
-    return _one_row(a, b)
+    row = (_scalar(curves.roc_auc(scored, "score")), _scalar(curves.roc_auc(scored, "prediction")))
+    return spark.createDataFrame([row], "auc_score double, auc_hard double")
 
 
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side columns of two one-row results."""
-    k = F.lit(0).alias("_k")
-    return a.select(k, "*").join(b.select(k, "*"), "_k").drop("_k")
+def _scalar(one_row: DataFrame):
+    """The single value of a one-row, one-column aggregate."""
+    return one_row.first()[0]
 
 
 # Exact ROC area as the chance that a fraud row outranks a genuine one,
@@ -138,9 +136,8 @@ ROC_AUC_SQL = (f"SELECT {_AUC_SQL.format(s=_SCORE)} AS auc_score, "
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision-recall areas of the continuous score and of the hard prediction."""
     scored = rule_scored_holdout(spark, data_dir)
-    a = curves.pr_auc(scored, "score").withColumnRenamed("pr_auc", "pr_auc_score")
-    b = curves.pr_auc(scored, "prediction").withColumnRenamed("pr_auc", "pr_auc_hard")
-    return _one_row(a, b)
+    row = (_scalar(curves.pr_auc(scored, "score")), _scalar(curves.pr_auc(scored, "prediction")))
+    return spark.createDataFrame([row], "pr_auc_score double, pr_auc_hard double")
 
 
 _PR_SQL = """
@@ -219,30 +216,35 @@ FROM p FULL OUTER JOIN a ON p.fraud = a.fraud
 """
 
 
-def rule_report(scored: DataFrame, label: str = "label", prediction: str = "prediction",
-                score: str = "score", amount: str = "amt") -> DataFrame:
-    """The held-out report as ``(measure, value)`` rows for any scored table."""
-    cells = evaluation.confusion_cells(scored, label, prediction)
-    money = scored.agg(
-        F.coalesce(F.sum(F.when((F.col(label) == 1) & (F.col(prediction) == 1),
-                                F.col(amount).cast("decimal(18,2)"))), F.lit(0))
-        .cast("double").alias("saved_amount"),
-        F.coalesce(F.sum(F.when((F.col(label) == 1) & (F.col(prediction) == 0),
-                                F.col(amount).cast("decimal(18,2)"))), F.lit(0))
-        .cast("double").alias("missed_amount"))
-    hard = curves.roc_auc(scored, prediction, label).withColumnRenamed("auc", "auc_hard")
-    soft = curves.roc_auc(scored, score, label).withColumnRenamed("auc", "auc_score")
-    pr = curves.pr_auc(scored, score, label)
-    wide = _one_row(_one_row(_one_row(_one_row(cells, hard), soft), pr), money)
-    names = ["tn", "fp", "fn", "tp", "auc_hard", "auc_score", "pr_auc", "saved_amount",
-             "missed_amount"]
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in names])))
+RULE_REPORT_MEASURES = ["tn", "fp", "fn", "tp", "auc_hard", "auc_score", "pr_auc",
+                        "saved_amount", "missed_amount"]
+
+
+def report_values(scored: DataFrame, label: str = "label", prediction: str = "prediction",
+                  score: str = "score", amount: str = "amt") -> dict[str, float | None]:
+    """Confusion cells, ROC and PR areas, money and shares of a scored table.
+
+    Each figure is one aggregation over the scored rows; only the figures
+    (a dozen numbers) reach the Spark driver.
+    """
+    values = evaluation.confusion_cells(scored, label, prediction).first().asDict()
+    values.update(evaluation.detection_summary(scored, label, prediction, amount).first().asDict())
+    values["auc_hard"] = _scalar(curves.roc_auc(scored, prediction, label))
+    values["auc_score"] = _scalar(curves.roc_auc(scored, score, label))
+    values["pr_auc"] = _scalar(curves.pr_auc(scored, score, label))
+    return values
+
+
+def measure_rows(spark: SparkSession, values: dict, names: list[str]) -> DataFrame:
+    """``(measure, value)`` rows for the named figures."""
+    rows = [(n, None if values[n] is None else float(values[n])) for n in names]
+    return spark.createDataFrame(rows, "measure string, value double")
 
 
 def evaluate_holdout_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full held-out report, with the rule scorer standing in for a model."""
-    return rule_report(rule_scored_holdout(spark, data_dir))
+    values = report_values(rule_scored_holdout(spark, data_dir))
+    return measure_rows(spark, values, RULE_REPORT_MEASURES)
 
 
 EVALUATE_HOLDOUT_RULE_SQL = f"""
