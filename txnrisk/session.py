@@ -13,8 +13,9 @@ def build_session(app_name: str = "txnrisk", master: str | None = None,
     """Return a session configured the way the jobs expect.
 
     Times are read as UTC wall clock, adaptive execution re-plans shuffles at
-    run time (partition coalescing and skew-join splitting), and Arrow moves
-    data between the JVM and pandas-based steps.
+    run time (partition coalescing and skew-join splitting), Arrow moves
+    data between the JVM and pandas-based steps, and checkpoints of
+    intermediate results are cleaned up when no longer referenced.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +26,9 @@ def build_session(app_name: str = "txnrisk", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Checkpoint files of intermediate results are deleted by Spark
+               # once nothing refers to them any more.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
