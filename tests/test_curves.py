@@ -68,3 +68,9 @@ def test_threshold_table_on_ties(spark):
     assert (last["tp"], last["fn"], last["missed_amount"]) == (4, 0, 0.0)
     assert last["caught_amount"] == 10.0 + 20.0 + 40.0 + 60.0
     assert first["missed_amount"] == 20.0 + 40.0 + 60.0
+
+
+def test_combined_areas_match_separate_ones(tied):
+    both = curves.roc_pr_auc(tied, "score").first()
+    assert both["auc"] == curves.roc_auc(tied, "score").first()["auc"]
+    assert both["pr_auc"] == pytest.approx(curves.pr_auc(tied, "score").first()["pr_auc"], abs=1e-15)

@@ -75,6 +75,26 @@ def pr_auc(df: DataFrame, score_col: str, label_col: str = "label") -> DataFrame
                              F.col("area") / F.col("P").cast("double")).alias("pr_auc"))
 
 
+def roc_pr_auc(df: DataFrame, score_col: str, label_col: str = "label") -> DataFrame:
+    """One row ``auc``, ``pr_auc``: both areas from a single pass over the
+    per-score steps (each null when a class is absent)."""
+    steps = score_steps(df, score_col, label_col)
+    tp, fp = F.col("tp").cast("double"), F.col("fp").cast("double")
+    prev_tp = tp - F.col("p").cast("double")
+    prev_fp = fp - F.col("n").cast("double")
+    prec = tp / (tp + fp)
+    prev_prec = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(prec)
+    tot = steps.agg(
+        F.sum("p").alias("P"), F.sum("n").alias("N"),
+        F.sum(F.col("n") * (F.lit(2) * F.col("tp") - F.col("p"))).alias("roc_num"),
+        F.sum(F.col("p").cast("double") * (prec + prev_prec) / F.lit(2.0)).alias("pr_num"))
+    ok = (F.col("P") > 0) & (F.col("N") > 0)
+    return tot.select(
+        F.when(ok, F.col("roc_num").cast("double")
+               / (F.lit(2.0) * F.col("P").cast("double") * F.col("N").cast("double"))).alias("auc"),
+        F.when(ok, F.col("pr_num") / F.col("P").cast("double")).alias("pr_auc"))
+
+
 def roc_curve(df: DataFrame, score_col: str, label_col: str = "label") -> DataFrame:
     """ROC points: (0, 0), one per distinct score in falling order, then (1, 1).
 

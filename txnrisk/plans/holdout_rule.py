@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.scoring import with_rule_scores
 from txnrisk.operators import curves, evaluation
 from txnrisk.plans.common import test
+from txnrisk.session import cut_lineage
 
 
 def rule_scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,14 +225,16 @@ def report_values(scored: DataFrame, label: str = "label", prediction: str = "pr
                   score: str = "score", amount: str = "amt") -> dict[str, float | None]:
     """Confusion cells, ROC and PR areas, money and shares of a scored table.
 
-    Each figure is one aggregation over the scored rows; only the figures
-    (a dozen numbers) reach the Spark driver.
+    The four needed columns are materialised once, then each figure is one
+    aggregation over them; only the figures (a dozen numbers) reach the
+    Spark driver.
     """
+    scored = cut_lineage(scored.select(label, prediction, score, amount))
     values = evaluation.confusion_cells(scored, label, prediction).first().asDict()
     values.update(evaluation.detection_summary(scored, label, prediction, amount).first().asDict())
     values["auc_hard"] = _scalar(curves.roc_auc(scored, prediction, label))
-    values["auc_score"] = _scalar(curves.roc_auc(scored, score, label))
-    values["pr_auc"] = _scalar(curves.pr_auc(scored, score, label))
+    areas = curves.roc_pr_auc(scored, score, label).first()
+    values["auc_score"], values["pr_auc"] = areas["auc"], areas["pr_auc"]
     return values
 
 
