@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import smote as sm
 from txnrisk.plans.common import work_dir
 from txnrisk.plans.features import model_columns
+from txnrisk.session import cut_lineage
 
 SMOTE_K = 5
 SMOTE_SEED = 12
@@ -64,7 +65,10 @@ def smote_balance(spark: SparkSession, data_dir: str, k: int = SMOTE_K,
 
 
 def _balanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return smote_balance(spark, data_dir)
+    """The balanced rows, checkpointed for this job only (no shared path is
+    overwritten, so jobs running side by side never read a table being
+    rewritten)."""
+    return cut_lineage(balanced_table(spark, data_dir))
 
 
 def balanced_class_skew(spark: SparkSession, data_dir: str) -> DataFrame:
