@@ -224,6 +224,25 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
     return result
 
 
+def standardized(points: DataFrame, cols: Sequence[str] = SMOTE_COLUMNS,
+                 id_col: str = "row_idx") -> DataFrame:
+    """``id`` and each coordinate as ``(x - mean) / sample stddev`` over the
+    given rows (a constant coordinate becomes 0), so that no single column
+    dominates the Euclidean distance.  One aggregation gives the 2 numbers
+    per column."""
+    cols = list(cols)
+    stats = points.agg(*[e for c in cols for e in
+                         (F.avg(c).alias(f"m_{c}"), F.stddev_samp(c).alias(f"s_{c}"))]).first()
+
+    def scaled(c: str):
+        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        if mean is None or not sd:
+            return F.lit(0.0).alias(c)
+        return ((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(c)
+
+    return points.select(id_col, *[scaled(c) for c in cols])
+
+
 def _unit_draw(seed: int, *cols, salt: str):
     """A value in [0, 1) from a 64-bit hash of the seed and columns."""
     h = F.xxhash64(F.lit(seed), F.lit(salt), *cols)

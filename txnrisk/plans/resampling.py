@@ -40,6 +40,41 @@ WHERE rank <= least(5, (SELECT count(*) FROM e) - 1)
 """
 
 
+def smote_neighbors_scaled(spark: SparkSession, data_dir: str, k: int = SMOTE_K) -> DataFrame:
+    """Exact k nearest fraud neighbours after standardising the five
+    coordinates over the eligible rows (distances in standard units)."""
+    elig = sm.eligible_points(model_columns(spark, data_dir))
+    return sm.nearest_neighbors(sm.standardized(elig), k)
+
+
+SMOTE_NEIGHBORS_SCALED_SQL = """
+WITH e AS (SELECT row_idx, amt, lat, long, merch_lat, merch_long FROM txn_train
+           WHERE is_fraud = 1 AND amt IS NOT NULL AND lat IS NOT NULL AND long IS NOT NULL
+             AND merch_lat IS NOT NULL AND merch_long IS NOT NULL),
+s AS (SELECT avg(amt) AS ma, stddev_samp(amt) AS sa, avg(lat) AS ml, stddev_samp(lat) AS sl,
+             avg(long) AS mo, stddev_samp(long) AS so, avg(merch_lat) AS mml,
+             stddev_samp(merch_lat) AS sml, avg(merch_long) AS mmo, stddev_samp(merch_long) AS smo
+      FROM e),
+z AS (SELECT row_idx,
+             CASE WHEN sa > 0 THEN (amt - ma) / sa ELSE 0 END AS amt,
+             CASE WHEN sl > 0 THEN (lat - ml) / sl ELSE 0 END AS lat,
+             CASE WHEN so > 0 THEN (long - mo) / so ELSE 0 END AS long,
+             CASE WHEN sml > 0 THEN (merch_lat - mml) / sml ELSE 0 END AS merch_lat,
+             CASE WHEN smo > 0 THEN (merch_long - mmo) / smo ELSE 0 END AS merch_long
+      FROM e, s),
+p AS (SELECT a.row_idx, b.row_idx AS neighbour_idx,
+             sqrt((a.amt - b.amt) * (a.amt - b.amt) + (a.lat - b.lat) * (a.lat - b.lat)
+                  + (a.long - b.long) * (a.long - b.long)
+                  + (a.merch_lat - b.merch_lat) * (a.merch_lat - b.merch_lat)
+                  + (a.merch_long - b.merch_long) * (a.merch_long - b.merch_long)) AS distance
+      FROM z a JOIN z b ON a.row_idx <> b.row_idx),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY row_idx ORDER BY distance, neighbour_idx)
+                     AS INTEGER) AS rank FROM p)
+SELECT row_idx, neighbour_idx, rank, distance FROM r
+WHERE rank <= least(5, (SELECT count(*) FROM e) - 1)
+"""
+
+
 def smote_neighbors_bucketed(spark: SparkSession, data_dir: str, k: int = SMOTE_K) -> DataFrame:
     """Approximate k nearest fraud neighbours with a bounded, early-stopping search."""
     elig = sm.eligible_points(model_columns(spark, data_dir))
