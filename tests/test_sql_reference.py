@@ -26,7 +26,11 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 
 
 @pytest.mark.parametrize("job", ["fraud_rate_by_category", "summary_stats", "amount_by_category",
-                                 "smote_neighbors", "impact_report", "roc_curve"])
+                                 "smote_neighbors", "impact_report", "roc_curve", "null_profile",
+                                 "fraud_rate_by_gender", "monthly_fraud_trend", "column_histograms",
+                                 "correlation_matrix", "confusion_counts", "pr_auc", "category_index",
+                                 "prepare_holdout", "unseen_category_values", "threshold_sweep",
+                                 "stream_rule_monitor", "time_of_day_fraud_report"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, job):
     for name in MODULES:
         mod = importlib.import_module(f"txnrisk.plans.{name}")
