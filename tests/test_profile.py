@@ -105,3 +105,29 @@ def test_bracket_path_matches_sort_path(spark):
     for g in ("x", "y"):
         vals = [v for k, v in rows if k == g]
         assert [fast[g][n] for n in probs] == [_nearest_rank(vals, p) for p in probs.values()]
+
+
+def test_approximate_quantiles_within_rank_error(spark, sf001):
+    from txnrisk.plans.exploration import approx_amount_quantiles
+
+    got = {r["category"]: r for r in approx_amount_quantiles(spark, sf001).collect()}
+    rows = spark.read.parquet(f"{sf001}/txn_train.parquet").select("category", "amt").collect()
+    by_cat = {}
+    for r in rows:
+        if r["amt"] is not None:
+            by_cat.setdefault(r["category"], []).append(r["amt"])
+    for cat, r in got.items():
+        vals = sorted(by_cat.get(cat, []))
+        assert r["n"] == len(vals)
+        if not vals:
+            assert r["q25"] is None
+            continue
+        n = len(vals)
+        tol = max(1.0, 0.01 * n)
+        for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75), ("q99", 0.99)):
+            v = r[name]
+            assert v in vals
+            lo = sum(1 for x in vals if x < v) + 1
+            hi = sum(1 for x in vals if x <= v)
+            assert lo - tol <= p * n <= hi + tol
+        assert r["q25"] <= r["q50"] <= r["q75"] <= r["q99"]
