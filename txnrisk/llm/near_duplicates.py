@@ -66,7 +66,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = (banded.groupBy("band").agg(F.min("row").alias("first"), F.count("*").alias("size"))
               .where("size > 1").drop("size"))
     members = stored(banded.join(shared, "band"))
-    candidates = stored(nodes.join(members.select("row").distinct(), "row", "left_semi")
+    candidates = stored(filled.join(members.select("row").distinct(), "row", "left_semi")
                         .select("row", "n_shingles", "parity", "shingles"))
 
     to_first = members.where("row <> first").select(F.col("row").alias("a"),
@@ -100,7 +100,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, shingle: int,
         T.StructField("row", T.LongType()), T.StructField("n_shingles", T.LongType()),
         T.StructField("low_digest", T.LongType()), T.StructField("high_digest", T.LongType()),
         T.StructField("bands", longs), T.StructField("parity", longs),
-        T.StructField("shingles", longs)])
+        T.StructField("shingles", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Unique in this run; fixed once the table is stored.
@@ -165,8 +165,10 @@ def _sketch_columns(values: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     def lists(table: np.ndarray) -> pa.Array:
         offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
         return pa.ListArray.from_arrays(offsets, table.reshape(-1).view(np.int64))
-    # 40 bits tell the shingles of two texts apart.
-    kept = pa.ListArray.from_arrays(bounds.astype(np.int32), (values >> np.uint64(24)).view(np.int64))
+    # 32 bits per shingle: two texts of 1,000 shingles share one by chance in 1 of 4,000 pairs,
+    # which matters only to a pair that is one shingle away from the limit.
+    kept = pa.ListArray.from_arrays(bounds.astype(np.int32),
+                                    (values >> np.uint64(32)).astype(np.uint32).view(np.int32))
     return [pa.array(sizes), pa.array(digests[0].view(np.int64)), pa.array(digests[1].view(np.int64)),
             lists(bands), lists(np.ascontiguousarray(parity)), kept]
 
