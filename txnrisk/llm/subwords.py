@@ -169,7 +169,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
     marks.  Null and empty texts get an empty list.  Rows are independent of
     each other: repeated rows and ties need no rule.
     """
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, ids_col)]
     frame = docs.select(*others, F.col(text_col).cast("string"))
     schema = T.StructType([*frame.schema.fields[:-1],
                            T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
