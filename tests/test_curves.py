@@ -74,3 +74,19 @@ def test_combined_areas_match_separate_ones(tied):
     both = curves.roc_pr_auc(tied, "score").first()
     assert both["auc"] == curves.roc_auc(tied, "score").first()["auc"]
     assert both["pr_auc"] == pytest.approx(curves.pr_auc(tied, "score").first()["pr_auc"], abs=1e-15)
+
+
+def test_areas_of_very_many_rows_stay_exact(spark):
+    """Steps of 3 billion rows of each class: the pairs exceed 64 bits."""
+    big = 3_000_000_000
+    steps = spark.createDataFrame([(big, 0, big), (big, big, 2 * big), (0, big, 2 * big)], "p long, n long, tp long")
+    total = steps.agg(F.sum(curves._doubled_area())).first()[0]
+    assert int(total) == big * (4 * big - big) + big * 4 * big
+    assert float(total) / (2 * (2 * big) * (2 * big)) == 0.875
+
+
+def test_curves_have_no_cartesian_product(spark):
+    df = spark.range(500).selectExpr("id % 50 / 50.0D as s", "cast(id % 7 = 0 as int) as label")
+    for plan in (curves.score_steps(df, "s", "label"), curves.roc_pr_auc(df, "s", "label")):
+        text = plan._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in text and "NestedLoop" not in text

@@ -80,7 +80,7 @@ def test_exact_quantiles_nearest_rank(spark):
     sketch = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
     assert [sketch["a"][n] for n in probs] == expect
     assert [sketch["empty"][n] for n in probs] == [None, None, None]
-    ranged = exact_quantiles_by_sort(df, ["g"], "v", probs, values_per_range=2).first()
+    ranged = exact_quantiles_by_sort(df, ["g"], "v", probs, ranges=3).first()
     assert [ranged[n] for n in probs] == expect
 
 
@@ -95,13 +95,11 @@ def test_exact_quantiles_of_large_integers_with_ties(spark):
 
 
 def test_bracket_path_matches_sort_path(spark):
-    # A tiny range size forces the sketch-bracket path on small data.
     rows = [(g, float((i * 7919) % 1000) / 10.0) for g in ("x", "y") for i in range(3000)]
     rows += [("x", 42.0)] * 2000 + [("y", None)] * 10
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"a": 0.05, "b": 0.25, "c": 0.5, "d": 0.75, "e": 0.999}
-    fast = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=200,
-                                               values_per_range=100).collect()}
+    fast = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=200).collect()}
     for g in ("x", "y"):
         vals = [v for k, v in rows if k == g]
         assert [fast[g][n] for n in probs] == [_nearest_rank(vals, p) for p in probs.values()]

@@ -1,18 +1,18 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.sources import EXPORT_SCHEMA, count_data_files, read_csv_export, write_parquet
 
 
-def test_exact_and_bounded_file_counts(spark, sf0001):
+def test_file_count(spark, sf0001):
     df = spark.read.schema(EXPORT_SCHEMA).parquet(os.path.join(sf0001, "txn_test.parquet"))
     out = tempfile.mkdtemp(prefix="files-")
-    write_parquet(df, f"{out}/exact", files=7, exact=True)
+    write_parquet(df, f"{out}/exact", files=7)
     assert count_data_files(spark, f"{out}/exact") == 7
-    write_parquet(df, f"{out}/bounded", files=7)
-    assert 1 <= count_data_files(spark, f"{out}/bounded") <= 7
     back = spark.read.parquet(f"{out}/exact")
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
@@ -38,3 +38,22 @@ def test_ingest_writes_every_row_once(spark, sf0001):
     for split, table in (("train", "txn_train"), ("test", "txn_test")):
         n = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).count()
         assert report[split]["rows"] == n
+
+
+def _write_lines(lines):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("\n".join(lines) + "\n")
+    return path
+
+
+def test_csv_columns_go_by_name(spark):
+    schema = StructType.fromDDL("row_idx long, amt double, city string")
+    rows = [(1, 2.5, " a, b "), (2, None, "c")]
+    blank_first = _write_lines([",city,amt", '1," a, b ",2.5', "2,c,"])
+    assert [tuple(r) for r in read_csv_export(spark, blank_first, schema).collect()] == rows
+    with pytest.raises(ValueError):
+        read_csv_export(spark, _write_lines(["row_idx,amount,city", "1,2,c"]), schema)
+    inferred = read_csv_export(spark, blank_first, None)
+    assert dict(inferred.dtypes) == {"_c0": "int", "city": "string", "amt": "double"}
+    assert inferred.count() == 2

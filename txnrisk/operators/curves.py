@@ -16,7 +16,7 @@ aggregates over the per-score rows:
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.running import running_totals
@@ -40,9 +40,17 @@ def score_steps(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
                         F.col("cum_step").cast("int").alias("step"))
 
 
+def _doubled_area() -> Column:
+    """Twice the ROC area a step adds, in row pairs.
+
+    Exact in 38 digits: the pairs of 10 billion rows no longer fit 64 bits.
+    """
+    return F.col("n").cast("decimal(18,0)") * (F.lit(2) * F.col("tp") - F.col("p")).cast("decimal(19,0)")
+
+
 def _areas(steps: DataFrame) -> DataFrame:
     tot = steps.agg(F.sum("p").alias("P"), F.sum("n").alias("N"),
-                    F.sum(F.col("n") * (F.lit(2) * F.col("tp") - F.col("p"))).alias("roc_num"),
+                    F.sum(_doubled_area()).alias("roc_num"),
                     F.count(F.lit(1)).alias("steps"))
     return tot
 
@@ -86,7 +94,7 @@ def roc_pr_auc(df: DataFrame, score_col: str, label_col: str = "label") -> DataF
     prev_prec = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(prec)
     tot = steps.agg(
         F.sum("p").alias("P"), F.sum("n").alias("N"),
-        F.sum(F.col("n") * (F.lit(2) * F.col("tp") - F.col("p"))).alias("roc_num"),
+        F.sum(_doubled_area()).alias("roc_num"),
         F.sum(F.col("p").cast("double") * (prec + prev_prec) / F.lit(2.0)).alias("pr_num"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     return tot.select(
@@ -160,7 +168,7 @@ def binned_roc_auc(df: DataFrame, score_col: str, label_col: str = "label",
     w = Window.orderBy(F.col("g").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ordered = binned.withColumn("tp", F.sum("p").over(w))
     tot = ordered.agg(F.sum("p").alias("P"), F.sum("n").alias("N"),
-                      F.sum(F.col("n") * (F.lit(2) * F.col("tp") - F.col("p"))).alias("num"),
+                      F.sum(_doubled_area()).alias("num"),
                       F.count(F.lit(1)).alias("bins_used"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     return tot.select(

@@ -1,18 +1,17 @@
 """Running totals in value order without a single-partition window.
 
 A window ordered over a whole table, or over one huge group, runs in one
-task.  ``running_totals`` avoids that:
+task.  ``running_totals`` avoids that, with one plan for every size:
 
 1. rows are pre-aggregated to distinct ``(group, value)`` keys, so repeated
    values (and map-side combining) shrink the data before any shuffle;
-2. when a group still holds more distinct values than one task should sort,
-   its values are cut into ranges at approximate quantiles;
-3. per-range totals (a table of groups x ranges) give each range its offset,
+2. the keys are range-partitioned by group and value, and each row keeps the
+   number of its range;
+3. per-range totals (a row per group and range) give each range its offset,
    and a window partitioned by ``(group, range)`` adds the running sum inside
    the range.
 
-The result is exact: the cut points only decide which task sorts which
-values.  Exact quantiles, ROC and precision-recall curves and row numbering
+The result is exact: the ranges only decide which task sorts which values.  Exact quantiles, ROC and precision-recall curves and row numbering
 all build on it.
 """
 
@@ -27,21 +26,9 @@ from pyspark.sql import types as T
 from txnrisk.operators.keys import null_safe_join
 from txnrisk.session import cut_lineage
 
-# Distinct values one task sorts at most before a group is cut into ranges.
-DEFAULT_VALUES_PER_RANGE = 2_000_000
-MAX_RANGES = 10_000
-
-
-def range_count(distinct_rows: int, values_per_range: int = DEFAULT_VALUES_PER_RANGE) -> int:
-    """Number of value ranges for a group of ``distinct_rows`` values."""
-    if distinct_rows <= values_per_range:
-        return 1
-    return min(MAX_RANGES, -(-distinct_rows // values_per_range))
-
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str,
                    sums: dict[str, Column], descending: bool = False,
-                   values_per_range: int = DEFAULT_VALUES_PER_RANGE,
                    ranges: int | None = None) -> DataFrame:
     """Distinct ``(group, value)`` rows with per-value sums and running sums.
 
@@ -50,44 +37,20 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str,
     result also holds ``cum_<name>``: the total over all values of the group
     up to and including this one, in ascending order of ``value_col`` or
     descending when ``descending``.  ``ranges`` fixes the number of value
-    ranges; by default it follows from the largest group's distinct count.
+    ranges; by default it is that of Spark's shuffle partitions.
     """
-    group_cols = list(group_cols)
-    if not group_cols:
-        df = df.withColumn("_all", F.lit(0))
-        out = running_totals(df, ["_all"], value_col, sums, descending, values_per_range, ranges)
-        return out.drop("_all")
-    names = list(sums)
+    group_cols, names = list(group_cols), list(sums)
     distinct = df.groupBy(*group_cols, value_col).agg(*[e.alias(n) for n, e in sums.items()])
-    key = (-F.col(value_col)) if descending else F.col(value_col)
-    distinct = distinct.withColumn("_order", key)
-
-    if ranges is None:
-        # Sizing the ranges needs one look at the distinct table; materialise
-        # it so the look and the ordering below share one computation.
-        distinct = cut_lineage(distinct)
-        largest = (distinct.groupBy(*group_cols).count().agg(F.max("count")).first()[0]) or 0
-        ranges = range_count(int(largest), values_per_range)
-
-    if ranges <= 1:
-        w = Window.partitionBy(*group_cols).orderBy("_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = distinct.withColumns({f"cum_{n}": F.sum(n).over(w) for n in names})
-        return out.drop("_order")
-
-    # Cut points at approximate quantiles of the distinct values of each group.
-    fractions = [k / ranges for k in range(1, ranges)]
-    cuts = distinct.groupBy(*group_cols).agg(
-        F.percentile_approx("_order", fractions, 10 * ranges).alias("_cuts"))
-    # One row of cut points per group; Spark broadcasts it when its measured
-    # size is under the broadcast threshold and shuffles otherwise.
-    ranged = null_safe_join(distinct, cuts, group_cols)
-    ranged = ranged.withColumn(
-        "_range", F.size(F.filter("_cuts", lambda c: c < F.col("_order")))).drop("_cuts")
+    distinct = distinct.withColumn("_order", (-F.col(value_col)) if descending else F.col(value_col))
+    by = [*group_cols, "_order"]
+    dealt = distinct.repartitionByRange(*([ranges] if ranges else []), *by)
+    # Kept, so that a row's range is the same in both reads below.
+    ranged = cut_lineage(dealt.withColumn("_range", F.spark_partition_id()))
 
     totals = ranged.groupBy(*group_cols, "_range").agg(*[F.sum(n).alias(f"_tot_{n}") for n in names])
-    wr = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, "_range",
-                            *[F.coalesce(F.sum(f"_tot_{n}").over(wr), F.lit(0)).alias(f"_off_{n}")
+                            *[F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_off_{n}")
                               for n in names])
 
     w = Window.partitionBy(*group_cols, "_range").orderBy("_order") \
@@ -99,7 +62,6 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 def exact_quantiles_by_sort(df: DataFrame, group_cols: Sequence[str], value_col: str,
                             probabilities: dict[str, float],
-                            values_per_range: int = DEFAULT_VALUES_PER_RANGE,
                             ranges: int | None = None) -> DataFrame:
     """Nearest-rank quantiles from running counts over every distinct value.
 
@@ -110,11 +72,9 @@ def exact_quantiles_by_sort(df: DataFrame, group_cols: Sequence[str], value_col:
     group_cols = list(group_cols)
     if not group_cols:
         df = df.withColumn("_all", F.lit(0))
-        return exact_quantiles_by_sort(df, ["_all"], value_col, probabilities,
-                                       values_per_range, ranges).drop("_all")
+        return exact_quantiles_by_sort(df, ["_all"], value_col, probabilities, ranges).drop("_all")
     present = df.where(F.col(value_col).isNotNull())
-    cum = running_totals(present, group_cols, value_col, {"n": F.count(F.lit(1))},
-                         values_per_range=values_per_range, ranges=ranges)
+    cum = running_totals(present, group_cols, value_col, {"n": F.count(F.lit(1))}, ranges=ranges)
     # The group total is the running count at the group's largest value.
     totals = cum.groupBy(*group_cols).agg(F.max("cum_n").alias("_n"))
     cum = null_safe_join(cum, totals, group_cols)
@@ -125,8 +85,7 @@ def exact_quantiles_by_sort(df: DataFrame, group_cols: Sequence[str], value_col:
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probabilities: dict[str, float], extra: dict[str, Column] | None = None,
-                    accuracy: int = 10_000,
-                    values_per_range: int = DEFAULT_VALUES_PER_RANGE) -> DataFrame:
+                    accuracy: int = 10_000) -> DataFrame:
     """Exact nearest-rank quantiles per group without sorting every value.
 
     For each name and probability ``p`` the result holds the smallest value
@@ -135,9 +94,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     values), together with the ``extra`` aggregates.
 
     Pass 1 computes ``extra``, the non-null count and a bounded-size
-    quantile sketch per group (rank error at most ``n / accuracy``).  When
-    no group holds more than ``values_per_range`` values, each group's
-    values are ranked by one ordered window (a bounded task).  Otherwise a
+    quantile sketch per group (rank error at most ``n / accuracy``).  A
     bracket ``[lo, hi]`` is read off the sketch around each target rank;
     pass 2 counts, in one aggregation, the values below each bracket and the
     distinct values inside it, and only those few values are ranked.  A
@@ -158,11 +115,6 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     sketch = cut_lineage(df.groupBy(*group_cols).agg(
         F.count(v).alias("_n"), F.percentile_approx(v, lows + highs, accuracy).alias("_b"),
         *[e.alias(n) for n, e in (extra or {}).items()]))
-    largest = sketch.agg(F.max("_n")).first()[0] or 0
-    if largest <= values_per_range:
-        direct = exact_quantiles_by_sort(df, group_cols, value_col, probabilities, ranges=1)
-        out = null_safe_join(sketch.drop("_b", "_n"), direct, group_cols, "left")
-        return out.select(*group_cols, *(extra or {}).keys(), *names)
 
     m = len(names)
     present = null_safe_join(df.where(v.isNotNull()).select(*group_cols, value_col),
@@ -188,8 +140,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     below = counted.where(F.col("_v").isNull()).select(*group_cols, "_q", F.col("_c").alias("_below"))
     # A bracket holds about 6 n / accuracy values, ties collapsed.
     inside = running_totals(counted.where(F.col("_v").isNotNull()), [*group_cols, "_q"], "_v",
-                            {"_k": F.sum("_c")},
-                            ranges=range_count(int(6 * largest / accuracy) + 1, values_per_range))
+                            {"_k": F.sum("_c")})
     target = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_q") + 1) * F.col("_n")
     scored = null_safe_join(null_safe_join(inside, below, [*group_cols, "_q"], "left"),
                             sketch.select(*group_cols, "_n"), group_cols)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from txnrisk.operators import smote as sm
 from txnrisk.plans.common import work_dir
 from txnrisk.plans.features import model_columns
-from txnrisk.session import cut_lineage
 
 SMOTE_K = 5
 SMOTE_SEED = 12
@@ -99,16 +98,9 @@ def smote_balance(spark: SparkSession, data_dir: str, k: int = SMOTE_K,
     return spark.read.parquet(path)
 
 
-def _balanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balanced rows, checkpointed for this job only (no shared path is
-    overwritten, so jobs running side by side never read a table being
-    rewritten)."""
-    return cut_lineage(balanced_table(spark, data_dir))
-
-
 def balanced_class_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class sizes, synthetic rows and truncated ratio after balancing."""
-    b = _balanced(spark, data_dir)
+    b = balanced_table(spark, data_dir)
     counts = b.agg(F.count_if(F.col("is_fraud") == 0).alias("major"),
                    F.count_if(F.col("is_fraud") == 1).alias("minor"),
                    F.count_if(F.col("is_synthetic")).alias("synthetic"))
@@ -124,7 +116,7 @@ BALANCED_SUMMARY_COLUMNS = ["cc_num", "amt", "zip", "lat", "long", "city_pop", "
 
 def balanced_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null count, min and max per numeric column of original and synthetic rows."""
-    b = _balanced(spark, data_dir).withColumn(
+    b = balanced_table(spark, data_dir).withColumn(
         "row_kind", F.when(F.col("is_synthetic"), F.lit("synthetic")).otherwise(F.lit("original")))
     cols = BALANCED_SUMMARY_COLUMNS
     long = b.select("row_kind", *[F.col(c).cast("double").alias(c) for c in cols]) \

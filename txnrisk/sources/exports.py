@@ -31,9 +31,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | None =
                     header: bool = True) -> DataFrame:
     """Read a CSV export with a header.
 
-    With ``schema`` given the header names are ignored in favour of the
-    declared ones and no inference pass runs; with ``schema=None`` the types
-    are inferred (one extra scan), and a blank header cell becomes ``_c0``.
+    With ``schema`` given, columns are matched by the header's names, in any
+    order, and no inference pass runs; a blank first cell stands for the
+    schema's first column, and a header with other columns is an error.  With
+    ``schema=None`` the types are inferred (one extra scan), and a blank
+    header cell becomes ``_c0``.  Without a header columns go by position.
     Takes any Hadoop path, object stores included.
     """
     # Leading and trailing blanks are part of a value (a category spelled
@@ -43,4 +45,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | None =
               .option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
+    if header:
+        # Reads the header line only.
+        names = [schema.names[0] if name == "_c0" else name for name in reader.csv(path).columns]
+        if sorted(names) != sorted(schema.names):
+            raise ValueError(f"{path} has the columns {names}, not {schema.names}")
+        found = StructType([schema[name] for name in names])
+        return reader.schema(found).option("enforceSchema", True).csv(path).select(*schema.names)
     return reader.schema(schema).option("enforceSchema", True).csv(path)

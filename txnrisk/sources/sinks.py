@@ -1,30 +1,26 @@
-"""Parquet sinks with a bounded or exact file count."""
+"""Parquet sinks with a given file count."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Merge without a shuffle only up to this many input partitions per file.
-COALESCE_LIMIT = 4
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage errors are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
-def write_parquet(df: DataFrame, path: str, files: int | None = None, exact: bool = False,
+
+def write_parquet(df: DataFrame, path: str, files: int | None = None,
                   partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet.
 
-    ``files`` bounds the number of data files.  ``exact=True`` round-robin
-    repartitions to exactly ``files`` partitions (one shuffle), so each file
-    is non-empty when there are enough rows.  Otherwise partitions are merged
-    without a shuffle (``coalesce``, which cannot add any) while that costs
-    little parallelism; when the input has many more partitions than
-    ``files`` a shuffle is used instead, so the upstream scan keeps all of
-    its tasks rather than running in ``files`` tasks.
+    ``files`` is the number of data files, fewer only if there are fewer rows.
+    The rows are dealt out evenly by one shuffle, so the steps before it keep
+    all of their tasks.
     """
     if files is not None:
-        if exact or df.rdd.getNumPartitions() > COALESCE_LIMIT * files:
-            df = df.repartition(files)
-        else:
-            df = df.coalesce(files)
+        df = df.repartition(files)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
