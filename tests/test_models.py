@@ -34,7 +34,7 @@ def test_full_search_refit_and_scoring(spark, sf001):
     assert sum(r["is_best"] for r in board) == 1 and sum(r["is_worst"] for r in board) == 1
     assert sorted(r["rank"] for r in board) == list(range(1, 12))
     assert all(0.0 <= r["mean_auc"] <= 1.0 for r in board)
-    cv = spark.read.parquet(modeling._paths(spark, sf001)["cv"])
+    cv = spark.read.parquet(modeling._search_path(spark, sf001))
     per = cv.groupBy("candidate_id").agg(F.sum("validation_rows").alias("n"), F.count("*").alias("f"))
     from txnrisk.plans.features import assemble_features
 
@@ -52,6 +52,41 @@ def test_full_search_refit_and_scoring(spark, sf001):
         (F.max("fraud_probability") - F.min("fraud_probability")).alias("d"))
     assert spread.where("d > 0").count() == 0  # repeats of a transaction score alike
 
+    from txnrisk.plans.streams import stream_score
+
+    streamed = stream_score(spark, sf001)
+    columns = ["trans_num", "file_seq", "label", "prediction", "fraud_probability"]
+    assert streamed.select(columns).exceptAll(feed_scores.select(columns)).count() == 0
+    assert streamed.count() == feed_scores.count()
+
     report = {r["measure"]: r["value"] for r in modeling.evaluate_holdout(spark, sf001).collect()}
     tp, tn, fp, fn = report["tp"], report["tn"], report["fp"], report["fn"]
     assert report["auc_hard"] == pytest.approx((tp / (tp + fn) + tn / (tn + fp)) / 2, abs=1e-9)
+
+
+def test_saved_models_that_cannot_be_read_are_an_error(spark, tmp_path, monkeypatch):
+    from txnrisk.plans import modeling
+
+    trained = []
+    monkeypatch.setattr(modeling, "train_fraud_model", lambda *_: trained.append(1))
+    for name in ("feature_model", "best_model"):
+        (tmp_path / name).mkdir()
+    monkeypatch.setattr(modeling, "_paths", lambda *_: {n: str(tmp_path / n) for n in ("feature_model", "best_model")})
+    with pytest.raises(Exception):
+        modeling.load_models(spark, "unused")
+    assert not trained
+    (tmp_path / "best_model").rmdir()
+    with pytest.raises(Exception):
+        modeling.load_models(spark, "unused")
+    assert trained == [1]
+
+
+def test_a_search_belongs_to_its_input_files(spark, sf0001, tmp_path):
+    from txnrisk.plans import modeling
+
+    for name in ("txn_train", "model_grid"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = modeling._search_path(spark, str(tmp_path))
+    assert modeling._search_path(spark, str(tmp_path)) == before
+    spark.read.parquet(f"{sf0001}/txn_train.parquet").limit(10).write.mode("append").parquet(f"{tmp_path}/txn_train.parquet")
+    assert modeling._search_path(spark, str(tmp_path)) != before
