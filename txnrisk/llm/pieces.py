@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from txnrisk.llm.words import ranges, span_hashes, text_chunks
+from txnrisk.llm.words import CHUNK_BYTES, ranges, span_hashes, text_chunks
 
 BLANK = "▁"  # stands for a blank inside pieces
 
@@ -75,14 +75,11 @@ class PreTokens(NamedTuple):
     starts: np.ndarray      # offsets of the spellings in ``letters``, one more than there are
 
 
-def pre_tokens(column: pa.Array, alone: np.ndarray, chunk_bytes: int = 4 << 20,
+def pre_tokens(column: pa.Array, alone: np.ndarray, chunk_bytes: int = CHUNK_BYTES,
                ) -> Iterator[PreTokens]:
     """Cut whole texts before each run of blanks.  A blank is put before every text that isn't empty."""
-    column = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), BLANK, " ")
-    blank, empty = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-    column = pc.if_else(pc.equal(column, empty), empty,
-                        pc.binary_join_element_wise(blank, column, empty))
-    for first, data, texts in text_chunks(column, chunk_bytes):
+    for first, _, texts in text_chunks(column, chunk_bytes):
+        data, texts = _with_blanks(column.slice(first, len(texts) - 1))
         blank, single = data == 32, alone[data]
         opens = blank | single
         opens[1:] &= ~blank[:-1] | single[1:]
@@ -101,6 +98,15 @@ def pre_tokens(column: pa.Array, alone: np.ndarray, chunk_bytes: int = 4 << 20,
                         heads[np.append(0, np.cumsum(lengths))])
 
 
+def _with_blanks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of texts with a blank put before each that isn't empty."""
+    column = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), BLANK, " ")
+    blank, empty = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    column = pc.if_else(pc.equal(column, empty), empty, pc.binary_join_element_wise(blank, column, empty))
+    _, data, texts = next(text_chunks(column, column.nbytes + 1))
+    return data, texts
+
+
 class SpellingCache:
     """Number lists of the pre-tokens a task has met, so that each is worked out once.
 

@@ -23,6 +23,8 @@ from txnrisk.llm.words import ranges
 
 _NO_PAIR = np.iinfo(np.int64).max
 _SLOTS = 1 << 22
+#: Ids decoded at once; a longer list is decoded whole, on its own.
+DECODED_IDS = 1 << 19
 
 
 class MergeTable:
@@ -243,8 +245,16 @@ def decode(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str
     schema = T.StructType([*frame.schema.fields, T.StructField(text_col, T.StringType())])
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        lists = batch.column(others.index(ids_col))
-        yield pa.RecordBatch.from_arrays([*batch.columns, decode_lists(lists, model)], schema.names)
+        lengths = batch.column(others.index(ids_col)).value_lengths().fill_null(0)
+        ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            before = ends[low - 1] if low else 0
+            high = max(int(np.searchsorted(ends, before + DECODED_IDS, "right")), low + 1)
+            part = batch.slice(low, high - low)
+            texts = decode_lists(part.column(others.index(ids_col)), model)
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], schema.names)
+            low = high
     return map_batches(frame, run, schema)
 
 
