@@ -57,7 +57,7 @@ def word_classes(docs: DataFrame, text_col: str = "text") -> Classes:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in words_of(batch.column(0), WHITE_SPACE, 8 << 20):
+            for words in words_of(batch.column(0), WHITE_SPACE, 2 << 20):
                 kinds, counts = np.unique(words.hashes(lower=True), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(counts)],
                                                  schema.names)

@@ -24,7 +24,7 @@ from txnrisk.llm.tables import content_key, read, stored
 from txnrisk.llm.words import NOT_ALPHANUMERIC, shingle_hashes, words_of
 
 #: Bytes of text in a segment; a longer document has a segment of its own.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 #: Passages sent to the index at once.  Longer lists are searched in blocks.
 BLOCK_PASSAGES = 100_000
 
