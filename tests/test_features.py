@@ -6,18 +6,16 @@ def test_codes_by_frequency_then_code_point(spark):
     counts = feat.category_counts(train, ["merchant"])
     codes = {r["value"]: r["code"] for r in counts.collect()}
     assert codes == {"c": 0.0, "a": 1.0, "b": 2.0}
-    (indexer,) = feat.indexers_from_counts(counts, ["merchant"])
     held = spark.createDataFrame([("a",), ("z",), (None,), ("C",)], "merchant string")
-    got = [r["merchant_ix"] for r in indexer.transform(held).collect()]
-    assert got == [1.0, 3.0, 3.0, 3.0]
+    got = {r["merchant"]: r["merchant_ix"] for r in feat.apply_codes(held, counts, ["merchant"]).collect()}
+    assert got == {"a": 1.0, "z": 3.0, None: 3.0, "C": 3.0}
 
 
 def test_each_column_has_its_own_unknown_code(spark):
     train = spark.createDataFrame([("x", "F"), ("y", "F"), ("z", "M")], "merchant string, gender string")
-    idx = feat.indexers_from_counts(feat.category_counts(train, ["merchant", "gender"]),
-                                    ["merchant", "gender"])
+    codes = feat.fit_codes(train, ["merchant", "gender"])
     held = spark.createDataFrame([("q", "?")], "merchant string, gender string")
-    r = feat.apply_codes(held, idx).first()
+    r = feat.apply_codes(held, codes, ["merchant", "gender"]).first()
     assert (r["merchant_ix"], r["gender_ix"]) == (3.0, 2.0)
 
 
@@ -28,3 +26,11 @@ def test_model_table_drops_text_and_keeps_rows(spark, sf0001):
     h = prepare_holdout(spark, sf0001)
     assert h.count() == spark.read.parquet(f"{sf0001}/txn_test.parquet").count()
     assert m.schema["merchant_ix"].metadata == {}
+
+
+def test_codes_of_an_empty_table_and_of_a_column_without_values(spark):
+    train = spark.createDataFrame([(None, "F")], "merchant string, gender string")
+    held = spark.createDataFrame([("x", "F")], "merchant string, gender string")
+    for rows, expected in ((train, (0.0, 0.0)), (train.limit(0), (0.0, 0.0))):
+        r = feat.apply_codes(held, feat.fit_codes(rows, held.columns), held.columns).first()
+        assert (r["merchant_ix"], r["gender_ix"]) == expected

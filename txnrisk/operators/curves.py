@@ -130,40 +130,25 @@ def binned_roc_auc(df: DataFrame, score_col: str, label_col: str = "label",
                    max_bins: int = 1000) -> DataFrame:
     """Approximate ROC area from at most ``max_bins`` groups of consecutive scores.
 
-    One pass builds an approximate-quantile sketch of the scores (bounded
-    memory, no sort) together with a distinct-count estimate.  When there
-    may be no more than ``max_bins`` distinct scores, each distinct score is
-    its own group and the area is exact; otherwise rows are bucketed between
-    the sketch's cut points and grouped, so only ``max_bins`` rows are ever
-    ordered.  Each group counts as one tied step, which bounds the error by
-    the largest group's share of negatives / 2.
+    With at most ``max_bins`` distinct scores each is its own group and the
+    area is exact.  Otherwise rows are bucketed between the cut points of an
+    approximate-quantile sketch (bounded memory, no sort), so only
+    ``max_bins`` rows are ever ordered.  Each group counts as one tied step,
+    which bounds the error by the largest group's share of negatives / 2.
     Returns ``auc_binned`` and ``bins_used``.
     """
     rows = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull()) \
         .select(F.col(score_col).cast("double").alias("s"),
                 (F.col(label_col) == F.lit(1)).alias("pos"))
-    fractions = [k / max_bins for k in range(1, max_bins)]
-    sketch = rows.agg(F.approx_count_distinct("s", 0.01).alias("d"),
-                      F.percentile_approx("s", fractions, 20 * max_bins).alias("cuts")).first()
-    approx_distinct = sketch["d"] or 0
-    if approx_distinct <= max_bins * 1.05:
+    if rows.select("s").distinct().limit(max_bins + 1).count() <= max_bins:
         groups = rows.groupBy(F.col("s").alias("g"))
     else:
-        cuts = sorted(set(sketch["cuts"] or []))
+        fractions = [k / max_bins for k in range(1, max_bins)]
+        cuts = rows.agg(F.percentile_approx("s", fractions, 20 * max_bins).alias("cuts")).first()["cuts"]
         # Bucketizer finds each score's range [c_j, c_j+1) by binary search.
-        splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="g").transform(rows)
-        groups = bucketed.groupBy("g")
+        splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+        groups = Bucketizer(splits=splits, inputCol="s", outputCol="g").transform(rows).groupBy("g")
     binned = groups.agg(F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("n"))
-    if approx_distinct <= max_bins * 1.05:
-        # The estimate may be low: merge consecutive scores into at most
-        # max_bins groups when there are more distinct ones.
-        d = binned.count()
-        if d > max_bins:
-            per = -(-d // max_bins)
-            rank = F.row_number().over(Window.orderBy(F.col("g").desc()))
-            binned = binned.withColumn("g", -(F.floor((rank - 1) / per))) \
-                .groupBy("g").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
     # At most max_bins rows from here on: a single ordered window is cheap.
     w = Window.orderBy(F.col("g").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ordered = binned.withColumn("tp", F.sum("p").over(w))

@@ -2,21 +2,25 @@
 assembly into the vector the classifiers read.
 
 Codes are fitted on the training export only and applied unchanged to
-held-out rows and to the stream.  The fitted pieces (codes, fill values,
-assembler) form one ``PipelineModel`` -- the *feature model* -- which is
-saved next to the classifier and loaded by every scoring job.
+held-out rows and to the stream.  They are a table with a row per distinct
+value, joined to the rows: the vocabulary never passes through the driver.
+The codes with the fill values and the assembler form the *feature model*,
+which is saved next to the classifier and loaded by every scoring job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Imputer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.timefeat import hour_of_day, time_period, weekend_flag
+from txnrisk.operators.running import running_totals
+from txnrisk.session import written_table
 
 CATEGORY_COLUMNS = ["merchant", "category", "gender", "job"]
 CODE_COLUMNS = [f"{c}_ix" for c in CATEGORY_COLUMNS]
@@ -35,35 +39,23 @@ def category_counts(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) ->
     """Frequency-ordered codes per column: ``column_name, value, count, code``.
 
     Values are compared exactly as stored; codes run 0..k-1 by falling count,
-    ties by ascending code point.  The ranking window sees one row per
-    distinct value (after a map-side combined count), never the raw rows.
+    ties by ascending code point.  A code is a running count over the distinct
+    values, so a large vocabulary is ranked by many tasks.
     """
     columns = list(columns)
     long = df.select(*columns).unpivot([], columns, "column_name", "value") \
         .where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
+    ranked = counts.select("column_name", F.struct((-F.col("count")).alias("less"), "value").alias("place"))
+    ranked = running_totals(ranked, ["column_name"], "place", {"n": F.count(F.lit(1))})
+    return ranked.select("column_name", F.col("place.value").alias("value"),
+                         (-F.col("place.less")).alias("count"),
+                         (F.col("cum_n") - 1).cast("double").alias("code"))
 
 
-def indexers_from_counts(counts: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
-                         ) -> list[StringIndexerModel]:
-    """One ``StringIndexerModel`` per column whose labels are in code order.
-
-    The label lists (the vocabulary, one entry per distinct value) are the
-    model's parameters and go to the Spark driver, as with any fitted
-    indexer.  Unseen values and nulls get code k (``handleInvalid="keep"``).
-    """
-    rows = counts.select("column_name", "value", "code").collect()
-    labels: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
-    for r in rows:
-        labels[r["column_name"]].append((r["code"], r["value"]))
-    models = []
-    for c in columns:
-        ordered = [v for _, v in sorted(labels[c])]
-        models.append(StringIndexerModel.from_arrays_of_labels(
-            [ordered], inputCols=[c], outputCols=[f"{c}_ix"], handleInvalid="keep"))
-    return models
+def fit_codes(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """:func:`category_counts` as a written table, whose size Spark knows when it plans joins."""
+    return written_table(category_counts(df, columns))
 
 
 def with_code_time_features(df: DataFrame) -> DataFrame:
@@ -73,9 +65,22 @@ def with_code_time_features(df: DataFrame) -> DataFrame:
                            "time_period": time_period(hour_of_day(t))})
 
 
-def apply_codes(df: DataFrame, indexers: Sequence[StringIndexerModel]) -> DataFrame:
-    for m in indexers:
-        df = m.transform(df)
+def apply_codes(df: DataFrame, codes: DataFrame,
+                columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Add ``<column>_ix`` to batch or stream rows by joining the codes.
+
+    Unseen values and nulls get code k, the number of coded values.  Spark
+    broadcasts a vocabulary whose files are below its size limit and shuffles
+    a larger one.
+    """
+    # One number per column reaches the driver.
+    sizes = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}
+    for c in columns:
+        own = codes.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"_{c}_code"))
+        df = (df.join(own, F.col(c) == F.col(f"_{c}_value"), "left")
+              .withColumn(f"{c}_ix", F.coalesce(f"_{c}_code", F.lit(float(sizes.get(c, 0)))))
+              .drop(f"_{c}_value", f"_{c}_code"))
     return df
 
 
@@ -84,11 +89,10 @@ def strip_metadata(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).alias(c, metadata={}) for c in columns})
 
 
-def model_table(df: DataFrame, indexers: Sequence[StringIndexerModel]) -> DataFrame:
+def model_table(df: DataFrame, codes: DataFrame) -> DataFrame:
     """The model columns of a raw export: codes and time features added,
     identity, raw text and time columns dropped."""
-    coded = apply_codes(with_code_time_features(df), indexers)
-    coded = strip_metadata(coded, CODE_COLUMNS)
+    coded = apply_codes(with_code_time_features(df), codes)
     cols = [c for c in MODEL_COLUMNS if c in coded.columns]
     return coded.select(*cols)
 
@@ -101,32 +105,42 @@ def assembled(df: DataFrame, label_col: str = "is_fraud", id_col: str = "row_idx
         F.col(label_col).cast("double").alias("label"))
 
 
-def fit_feature_model(train_raw: DataFrame) -> PipelineModel:
+class FeatureModel(NamedTuple):
+    """Category codes, and the steps that fill missing inputs and assemble the vector."""
+
+    codes: DataFrame
+    steps: PipelineModel
+
+    def save(self, path: str) -> None:
+        """Write both parts below ``path``, replacing those of an earlier model."""
+        self.codes.write.mode("overwrite").parquet(f"{path}/codes")
+        self.steps.write().overwrite().save(f"{path}/steps")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureModel:
+        return cls(spark.read.parquet(f"{path}/codes"), PipelineModel.load(f"{path}/steps"))
+
+
+def fit_feature_model(train_raw: DataFrame) -> FeatureModel:
     """Fit the feature model on a raw training export.
 
-    Stages: one indexer per category column, a median imputer for inputs
-    that may be missing on raw rows (``<col>_filled``), and an assembler
-    that builds ``features`` in :data:`MODEL_INPUTS` order.
+    Besides the codes it has a median imputer for inputs that may be missing
+    on raw rows (``<col>_filled``), and an assembler that builds ``features``
+    in :data:`MODEL_INPUTS` order.
     """
-    indexers = indexers_from_counts(category_counts(train_raw))
     base = with_code_time_features(train_raw).select(
         *[F.col(c).cast("double").alias(c) for c in FILLED_INPUTS])
     imputer = Imputer(inputCols=FILLED_INPUTS, outputCols=[f"{c}_filled" for c in FILLED_INPUTS],
                       strategy="median", relativeError=0.001).fit(base)
     inputs = [f"{c}_filled" if c in FILLED_INPUTS else c for c in MODEL_INPUTS]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    return PipelineModel([*indexers, imputer, assembler])
+    return FeatureModel(fit_codes(train_raw), PipelineModel([imputer, assembler]))
 
 
-def feature_indexers(feature_model: PipelineModel) -> list[StringIndexerModel]:
-    return [s for s in feature_model.stages if isinstance(s, StringIndexerModel)]
-
-
-def prepare_for_scoring(df: DataFrame, feature_model: PipelineModel) -> DataFrame:
+def prepare_for_scoring(df: DataFrame, feature_model: FeatureModel) -> DataFrame:
     """Raw rows (batch or stream) with codes, time features, filled inputs and
     the ``features`` vector; nothing is fitted here."""
     base = with_code_time_features(df).withColumns(
         {c: F.col(c).cast("double") for c in FILLED_INPUTS})
-    out = feature_model.transform(base)
+    out = feature_model.steps.transform(apply_codes(base, feature_model.codes))
     return strip_metadata(out, ["features"])
-

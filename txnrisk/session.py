@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +78,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def written_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and read it back.
+
+    Unlike a checkpoint, the files tell Spark how large the table is, which
+    decides whether a join broadcasts it.
+    """
+    path = f"{shared_dir(df.sparkSession)}/txnrisk-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
