@@ -12,4 +12,4 @@ Subpackages:
 * ``streaming`` -- Structured Streaming jobs over landing folders of files.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
