@@ -11,6 +11,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 def write_parquet(df: DataFrame, path: str, files: int | None = None,
                   partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet.
