@@ -6,7 +6,8 @@ import pytest
 
 from tests.helpers import assert_same_rows, duckdb_result
 
-MODULES = ["exploration", "holdout_rule", "features", "resampling", "ingest", "streams"]
+MODULES = ["exploration", "holdout_rule", "features", "resampling", "ingest", "streams", "card_history",
+           "monitoring"]
 
 
 def _pairs():
@@ -30,7 +31,8 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
                                  "fraud_rate_by_gender", "monthly_fraud_trend", "column_histograms",
                                  "correlation_matrix", "confusion_counts", "pr_auc", "category_index",
                                  "prepare_holdout", "unseen_category_values", "threshold_sweep",
-                                 "stream_rule_monitor", "time_of_day_fraud_report"])
+                                 "stream_rule_monitor", "time_of_day_fraud_report", "card_history_features",
+                                 "build_transaction_history", "common_purchase_points", "monitor_feature_drift"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, job):
     for name in MODULES:
         mod = importlib.import_module(f"txnrisk.plans.{name}")
