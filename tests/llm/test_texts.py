@@ -12,11 +12,12 @@ from tokenizers import Tokenizer, models
 from tests.llm.conftest import ODD_TEXTS
 from txnrisk.llm.chat_turns import (TURN_END, canonical_turns, format_turns, read_turns, trained_text)
 from txnrisk.llm.line_rules import line_rules, without_shared_lines
-from txnrisk.llm.masked_scoring import WindowNetwork, masked_scores
+from txnrisk.llm.masked_scoring import FREQUENT, SHARED, WindowNetwork, masked_scores
 from txnrisk.llm.pieces import model_bytes, vocabulary
 from txnrisk.llm.preference_ranking import fit_ranking, held_out, learn_quality, with_quality
 from txnrisk.llm.subwords import decode, encode
 from txnrisk.llm.token_counts import UnigramScorer, piece_log_probabilities, token_counts
+from txnrisk.llm.words import span_hashes
 
 
 def random_texts(seed, n=300, letters="ab ntheir \n-=é."):
@@ -117,6 +118,17 @@ def test_masked_scores_prefer_the_order_they_learnt(documents, odd_documents):
     assert masked_scores(odd_documents.limit(0)).count() == 0
 
 
+def test_words_of_a_shared_class_count_by_their_frequency(documents):
+    def shared_class(word):
+        data = np.frombuffer(word.encode(), dtype=np.uint8)
+        return int(span_hashes(data, np.array([0]), np.array([len(data)]), lower=True)[0] % np.uint64(SHARED))
+    often, once = [w for w in (f"w{k}" for k in range(999)) if shared_class(w) == 5][:2]
+    common = " ".join(f"common{k}" for k in range(FREQUENT))
+    rows = [(k, common) for k in range(40)] + [(100 + k, f"common1 {often} common2") for k in range(20)]
+    out = {r.doc_id: r.log_likelihood for r in masked_scores(documents([*rows, (200, f"common1 {once} common2")])).collect()}
+    assert out[100] - out[200] == pytest.approx(np.log(20))
+
+
 def test_network_gives_probabilities():
     data = np.array([0, 0, 5, 6, 7, 0, 0], dtype=np.uint8)
     total = 0.0

@@ -5,14 +5,15 @@ the class of the missing word.  A document's score is the sum of the log
 probabilities of all its words, each predicted with that word left out.
 
 Frequent words have a class of their own; the others share classes by hash,
-within which all words are equally likely.  Class sizes come from counts over
-all documents.  Every task trains on its own documents and the weights are
-averaged on Spark, so training reads the whole corpus and no task or driver
-holds more than one model.
+within which a word is as likely as its share of the class in all documents.
+These shares form a table with a row per distinct word, which is joined to the
+words of blocks of texts.  Every task trains on its own documents and the
+weights are averaged on Spark, so training reads the whole corpus and no task or driver holds more than one model.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -36,12 +37,13 @@ MASK_EVERY = 12
 ROUNDS = 2
 BATCH = 2048
 STEP = 0.05
+#: Bytes of text in a block, whose distinct words look up their shares together.
+BLOCK_BYTES = 4 << 20
 
 
 class Classes(NamedTuple):
     frequent: np.ndarray    # sorted hashes of the words with their own class
     order: np.ndarray       # their classes
-    spread: np.ndarray      # log of the number of words in each class
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         out = (hashes % np.uint64(SHARED)).astype(np.int64) + 1 + FREQUENT
@@ -51,8 +53,12 @@ class Classes(NamedTuple):
         return out.astype(np.uint8)
 
 
-def word_classes(docs: DataFrame, text_col: str = "text") -> Classes:
-    """Count all words of all texts and give the most frequent ones a class of their own."""
+def word_classes(docs: DataFrame, text_col: str = "text") -> tuple[Classes, DataFrame]:
+    """Count all words of all texts and give the most frequent ones a class of their own.
+
+    The table holds the other words' hashes (``word``) and the log of their
+    share of all occurrences in their class (``share``).
+    """
     schema = T.StructType([T.StructField("word", T.LongType()), T.StructField("n", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,37 +74,62 @@ def word_classes(docs: DataFrame, text_col: str = "text") -> Classes:
     # Unsigned remainder of the 64-bit hash, as in Classes.of.
     high, low = F.shiftrightunsigned("word", 32), F.col("word").bitwiseAND(0xFFFFFFFF)
     shared = ((high % SHARED) * (2 ** 32 % SHARED) + low % SHARED) % SHARED
-    sizes = np.ones(CLASSES)
-    for row in counts.groupBy(shared.alias("k")).count().collect():
-        sizes[1 + FREQUENT + row["k"]] = row["count"]
-    for k in (frequent % np.uint64(SHARED)).astype(int):
-        sizes[1 + FREQUENT + k] -= 1
+    others = counts.where(~F.col("word").isin([r["word"] for r in top])).withColumn("k", shared)
+    totals = others.groupBy("k").agg(F.sum("n").alias("total"))
+    shares = (others.join(F.broadcast(totals), "k")
+              .select("word", F.log(F.col("n") / F.col("total")).alias("share")))
     order = np.argsort(frequent)
-    return Classes(frequent[order], order + 1, np.log(np.maximum(sizes, 1)))
+    return Classes(frequent[order], order + 1), shares
+
 
+def _as_blocks(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
+    """A row per block of whole texts.
 
-def _as_classes(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
-    """The other columns, and each whole text as one byte per word."""
+    ``rows`` holds the other columns and ``n_words`` of its texts, ``classes``
+    one byte per word, all texts end to end.  ``words`` are the distinct words
+    in shared classes, and ``numbers`` says for each word of the texts which of
+    them it is, counted from 1 (0: none).
+    """
     others = [c for c in docs.columns if c != text_col]
     frame = docs.select(*others, F.col(text_col).cast("string"))
-    schema = T.StructType([*frame.schema.fields[:-1], T.StructField("__classes", T.BinaryType())])
+    schema = T.StructType([
+        T.StructField("block", T.LongType()),
+        T.StructField("rows", T.ArrayType(T.StructType(
+            [*frame.schema.fields[:-1], T.StructField("n_words", T.LongType())]))),
+        T.StructField("classes", T.BinaryType()), T.StructField("numbers", T.BinaryType()),
+        T.StructField("words", T.ArrayType(T.LongType()))])
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for words in words_of(batch.column(len(others)), WHITE_SPACE):
-            data = classes.of(words.hashes(lower=True)).tobytes()
-            texts = pa.BinaryArray.from_buffers(pa.binary(), len(words.bounds) - 1, [
-                None, pa.py_buffer(words.bounds.astype(np.int32)), pa.py_buffer(data)])
-            own = [batch.column(k).slice(words.first, len(texts)) for k in range(len(others))]
-            yield pa.RecordBatch.from_arrays([*own, texts], schema.names)
+        for words in words_of(batch.column(len(others)), WHITE_SPACE, BLOCK_BYTES):
+            hashes = words.hashes(lower=True)
+            own = classes.of(hashes)
+            rare = own > FREQUENT
+            kinds, places = np.unique(hashes[rare], return_inverse=True)
+            numbers = np.zeros(len(own), dtype=np.int32)
+            numbers[rare] = places + 1
+            n = len(words.counts)
+            rows = pa.StructArray.from_arrays(
+                [*(batch.column(k).slice(words.first, n) for k in range(len(others))),
+                 pa.array(words.counts.astype(np.int64))],
+                fields=[*(batch.schema.field(k) for k in range(len(others))), pa.field("n_words", pa.int64())])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([uuid.uuid4().int >> 65]), _one_list(rows), pa.array([own.tobytes()]),
+                 pa.array([numbers.tobytes()]), _one_list(pa.array(kinds.view(np.int64)))], schema.names)
     return map_batches(frame, run, schema)
 
 
-def _padded(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of all texts with two free places before each and at the end; places of words; lengths."""
-    texts = [v.as_py() or b"" for v in column]
-    gap = bytes(max(WINDOW))
-    data = np.frombuffer(gap + b"".join(t + gap for t in texts), dtype=np.uint8)
-    return data, np.flatnonzero(data), np.array([len(t) for t in texts], dtype=np.int64)
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _padded(classes: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes of a block with two free places around each text; places of words; their places in the text."""
+    gap = max(WINDOW)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    at = np.arange(len(text)) + gap * (text + 1)
+    data = np.zeros(len(text) + gap * (len(lengths) + 1), dtype=np.uint8)
+    data[at] = np.frombuffer(classes, dtype=np.uint8)
+    return data, at, np.arange(len(text)) - (np.cumsum(lengths) - lengths)[text]
 
 
 class WindowNetwork:
@@ -118,38 +149,41 @@ class WindowNetwork:
 
     def _forward(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.tanh(sum(self.embed[k][data[at + step]] for k, step in enumerate(WINDOW)))
-        scores = hidden @ self.out + self.bias
+        scores = hidden @ self.out
+        scores += self.bias
         scores[:, 0] = -1e9
-        scores -= scores.max(axis=1, keepdims=True)
+        # No hidden value exceeds 1, which bounds the scores; only large ones could overflow in exp().
+        if (np.abs(self.out).sum(axis=0) + np.abs(self.bias)).max() > 80:
+            scores -= scores.max(axis=1, keepdims=True)
         return hidden, scores
 
     def log_probabilities(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log probability of the class at each place, given its neighbours."""
         _, scores = self._forward(data, at)
-        return scores[np.arange(len(at)), data[at]] - np.log(np.exp(scores).sum(axis=1))
+        own = scores[np.arange(len(at)), data[at]]
+        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
     def train(self, data: np.ndarray, at: np.ndarray) -> None:
         """One step of AdaGrad on the words at the given places."""
         hidden, scores = self._forward(data, at)
         np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        scores[np.arange(len(at)), data[at]] -= 1
-        scores /= len(at)
+        scores *= 1 / (len(at) * scores.sum(axis=1, keepdims=True))
+        scores[np.arange(len(at)), data[at]] -= np.float32(1 / len(at))
         back = (scores @ self.out.T) * (1 - hidden * hidden)
         embed = np.zeros_like(self.embed)
         for k, step in enumerate(WINDOW):
             seen = data[at + step]
             order = np.argsort(seen, kind="stable")
             heads = np.flatnonzero(np.diff(seen[order], prepend=-1))
-            embed[k][seen[order][heads]] = np.add.reduceat(back[order], heads, axis=0)
+            embed[k][seen[order][heads]] = np.add.reduceat(back.take(order, axis=0), heads, axis=0)
         for part, memory, slope in zip((self.embed, self.out, self.bias), self.memory,
                                        (embed, hidden.T @ scores, scores.sum(axis=0)), strict=True):
             memory += slope * slope
             part -= STEP * slope / np.sqrt(memory)
 
 
-def train_network(texts: DataFrame) -> WindowNetwork:
-    """Train on all texts (column ``__classes``): a round leaves out every twelfth word once.
+def train_network(blocks: DataFrame) -> WindowNetwork:
+    """Train on all texts of the blocks: a round leaves out every twelfth word once.
 
     Each task continues from the common weights on its own texts; the new
     common weights are the mean over tasks, weighted by the words trained on.
@@ -163,15 +197,16 @@ def train_network(texts: DataFrame) -> WindowNetwork:
         def run(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
             own, n = WindowNetwork(start), 0
             for batch in batches:
-                data, at, _ = _padded(batch.column(0))
-                at = at[turn * (MASK_EVERY // ROUNDS)::MASK_EVERY]
-                for low in range(0, len(at), BATCH):
-                    own.train(data, at[low:low + BATCH])
-                n += len(at)
+                for classes, lengths in zip(*batch.columns, strict=True):
+                    data, at, _ = _padded(classes.as_py(), lengths.values.to_numpy())
+                    at = at[turn * (MASK_EVERY // ROUNDS)::MASK_EVERY]
+                    for low in range(0, len(at), BATCH):
+                        own.train(data, at[low:low + BATCH])
+                    n += len(at)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([own.flat], pa.list_(pa.float32())),
                                                   pa.array([n])], schema.names)
-        mean = (texts.select("__classes").mapInArrow(run, schema)
+        mean = (blocks.select("classes", "rows.n_words").mapInArrow(run, schema)
                 .select("n", F.posexplode("values").alias("k", "value")).groupBy("k")
                 .agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).collect())
         if mean:
@@ -189,24 +224,31 @@ def masked_scores(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Repeated rows are trained on as often as they occur and scored alike.
     The last digits depend on how the rows are dealt over tasks.
     """
-    classes = word_classes(docs, text_col)
-    names = ["n_words", "log_likelihood", "per_word"]
-    texts = stored(_as_classes(docs.drop(*names), classes, text_col))
-    weights = train_network(texts).flat
-    others = texts.columns[:-1]
-    schema = T.StructType([*texts.schema.fields[:-1], T.StructField("n_words", T.LongType()),
+    classes, shares = word_classes(docs, text_col)
+    blocks = stored(_as_blocks(docs.drop("n_words", "log_likelihood", "per_word"), classes, text_col))
+    weights = train_network(blocks).flat
+    found = (blocks.select("block", F.posexplode("words").alias("k", "word")).join(shares, "word")
+             .groupBy("block").agg(F.collect_list(F.struct("k", "share")).alias("shares")))
+    frame = blocks.drop("words").join(found, "block", "left").drop("block")
+    schema = T.StructType([*blocks.schema["rows"].dataType.elementType.fields,
                            T.StructField("log_likelihood", T.DoubleType())])
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(weights)
-        data, at, lengths = _padded(batch.column(len(others)))
-        own = [network.log_probabilities(data, at[k:k + BATCH]) for k in range(0, len(at), BATCH)]
-        logs = np.concatenate([np.zeros(1), *own]).astype(np.float64)
-        logs[1:] -= classes.spread[data[at]]
-        sums = np.cumsum(logs)[np.append(0, np.cumsum(lengths))]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(lengths), pa.array(np.diff(sums))],
-                                         schema.names)
-    return (map_batches(texts, run, schema)
+        for rows, classes, numbers, shares in zip(*batch.columns, strict=True):
+            columns = rows.values.flatten()
+            counts = columns[-1].to_numpy()
+            data, at, _ = _padded(classes.as_py(), counts)
+            own = [network.log_probabilities(data, at[k:k + BATCH]) for k in range(0, len(at), BATCH)]
+            logs = np.concatenate([np.zeros(1), *own]).astype(np.float64)
+            if shares.is_valid:
+                k, share = (c.to_numpy() for c in shares.values.flatten())
+                table = np.zeros(len(k) + 1)
+                table[k + 1] = share
+                logs[1:] += table[np.frombuffer(numbers.as_py(), dtype=np.int32)]
+            sums = np.cumsum(logs)[np.append(0, np.cumsum(counts))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(sums))], schema.names)
+    return (map_batches(frame, run, schema)
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
 
 
