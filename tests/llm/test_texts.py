@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models
 from tests.llm.conftest import ODD_TEXTS
 from txnrisk.llm.chat_turns import (TURN_END, canonical_turns, format_turns, read_turns, trained_text)
 from txnrisk.llm.line_rules import line_rules, without_shared_lines
-from txnrisk.llm.masked_scoring import FREQUENT, SHARED, WindowNetwork, masked_scores
+from txnrisk.llm.masked_scoring import FREQUENT, SHARED, WindowNetwork, masked_scores, train_network
 from txnrisk.llm.pieces import model_bytes, vocabulary
 from txnrisk.llm.preference_ranking import fit_ranking, held_out, learn_quality, with_quality
 from txnrisk.llm.subwords import decode, encode
@@ -129,6 +129,13 @@ def test_words_of_a_shared_class_count_by_their_frequency(documents):
     assert out[100] - out[200] == pytest.approx(np.log(20))
 
 
+def test_training_predicts_every_word(spark):
+    text = bytes(range(5, 12))
+    table = spark.createDataFrame([(bytearray(text), [(3,), (4,)])], "classes binary, rows array<struct<n_words: long>>")
+    bias = train_network(table).bias
+    assert bias[list(text)].min() > 0 > bias[12:].max()
+
+
 def test_network_gives_probabilities():
     data = np.array([0, 0, 5, 6, 7, 0, 0], dtype=np.uint8)
     total = 0.0

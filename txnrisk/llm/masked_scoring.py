@@ -8,7 +8,8 @@ Frequent words have a class of their own; the others share classes by hash,
 within which a word is as likely as its share of the class in all documents.
 These shares form a table with a row per distinct word, which is joined to the
 words of blocks of texts.  Every task trains on its own documents and the
-weights are averaged on Spark, so training reads the whole corpus and no task or driver holds more than one model.
+weights are averaged on Spark, so training predicts every word of the corpus
+once and no task or driver holds more than one model.
 """
 
 from __future__ import annotations
@@ -32,8 +33,7 @@ FREQUENT = 191
 SHARED = CLASSES - 1 - FREQUENT
 WINDOW = (-2, -1, 1, 2)
 HIDDEN = 16
-#: One word in so many is left out for training in each round.
-MASK_EVERY = 12
+#: Each round leaves out one word in so many for training, so that together they leave out all.
 ROUNDS = 2
 BATCH = 2048
 STEP = 0.05
@@ -183,7 +183,7 @@ class WindowNetwork:
 
 
 def train_network(blocks: DataFrame) -> WindowNetwork:
-    """Train on all texts of the blocks: a round leaves out every twelfth word once.
+    """Train on all texts of the blocks: the rounds together leave out every word once.
 
     Each task continues from the common weights on its own texts; the new
     common weights are the mean over tasks, weighted by the words trained on.
@@ -198,8 +198,8 @@ def train_network(blocks: DataFrame) -> WindowNetwork:
             own, n = WindowNetwork(start), 0
             for batch in batches:
                 for classes, lengths in zip(*batch.columns, strict=True):
-                    data, at, _ = _padded(classes.as_py(), lengths.values.to_numpy())
-                    at = at[turn * (MASK_EVERY // ROUNDS)::MASK_EVERY]
+                    data, at, place = _padded(classes.as_py(), lengths.values.to_numpy())
+                    at = at[place % ROUNDS == turn]
                     for low in range(0, len(at), BATCH):
                         own.train(data, at[low:low + BATCH])
                     n += len(at)
