@@ -153,6 +153,37 @@ def test_later_copies_of_a_passage_go(documents):
         assert [texts[k][s.start:s.end] for s in out[k].removed] == [passage] * texts[k].count(passage)
 
 
+def without_passages(texts, size):
+    """Words that stay, by brute force over (id, text) pairs in the order of ids."""
+    seen, out = set(), {}
+    for key, text in sorted(texts):
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - size + 1):
+            window = tuple(lower(text).split()[at:at + size])
+            if window in seen:
+                gone |= set(range(at, at + size))
+            seen.add(window)
+        out[key] = [w for k, w in enumerate(words) if k not in gone]
+    return out
+
+
+def test_passages_need_no_capitals_or_marks(documents):
+    draw = random.Random(8)
+    passages = [[draw.choice("梦想的是在कखगعربي") + str(draw.randrange(10 ** 5)) for _ in range(n)]
+                for n in (24, 25, 26, 40, 70)]
+    texts = []
+    for k in range(40):
+        words = [f"w{draw.randrange(10 ** 6)}" for _ in range(60)]
+        for passage in draw.sample(passages, 2):
+            at = draw.randrange(len(words))
+            words[at:at] = passage
+        texts.append((k, " ".join(words)))
+    texts += [(50, "a b " * 40), (51, texts[3][1] + " " + texts[3][1])]
+    got = {r.doc_id: r.text.split() for r in remove_repeated_passages(documents(texts)).collect()}
+    assert got == without_passages(texts, 25)
+
+
 def test_repeated_passages_of_odd_rows(odd_documents):
     out = remove_repeated_passages(odd_documents)
     assert out.count() == odd_documents.count() and out.columns == [*odd_documents.columns, "removed"]

@@ -1,16 +1,17 @@
-"""Removal of passages that repeat across documents, by hashing lines and sentences.
-
-A passage that is pasted into another document may start in the middle of a
-line.  Lines are therefore cut further at sentence ends and before
-capitalised words, so both copies fall into the same units.  Units are hashed
-and grouped over all documents; the copy in the document with the smallest id
-stays, and later copies go wherever a run of repeated units is long enough to
-be a passage.
+"""Removal of passages that repeat across documents, word by word.
+
+A passage repeats where a window of ``min_words`` words stood earlier, whatever
+its letters, marks and line ends.  Windows start at every word, too many to
+compare all of them over all documents.  Each window therefore has an anchor,
+the run of a few words with the smallest hash inside it.  Equal windows have
+equal anchors, and only one run in about nine is an anchor, so first the
+anchors are compared, and then all windows whose anchor stands in several
+documents.  The copy in the document with the smallest id stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,70 +20,91 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.llm.tables import map_batches, read, stored
-from txnrisk.llm.words import WHITE_SPACE, Words, byte_table, sequence_hashes, words_of
+from txnrisk.llm.words import WHITE_SPACE, Words, sequence_hashes, shingle_hashes, words_of
 
-#: Fewest words of neighbouring repeated units that count as a repeated passage.
+#: Fewest words that count as a repeated passage.
 MIN_WORDS = 25
+#: Words of an anchor.
+ANCHOR_WORDS = 8
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
-_SENTENCE_ENDS = byte_table((ord("!"), ord("!")), (ord("."), ord(".")), (ord("?"), ord("?")))
-_CAPITALS = byte_table((ord("A"), ord("Z")))
-# Second bytes of two-byte capitals, by first byte: Latin-1, Greek, Cyrillic.
-_WIDE_CAPITALS = {0xC3: (0x80, 0x9E), 0xCE: (0x91, 0xA9), 0xD0: (0x80, 0xAF)}
-
-
-class Units:
-    """Lines and sentences of a chunk of texts; units without words are left out."""
-
-    def __init__(self, words: Words):
-        data, starts = words.data, words.starts
-        opens = _CAPITALS[data[starts]]
-        second = data[np.minimum(starts + 1, max(len(data) - 1, 0))]
-        for lead, (low, high) in _WIDE_CAPITALS.items():
-            opens |= (data[starts] == lead) & (second >= low) & (second <= high)
-        if len(starts):
-            line = np.cumsum(data == 10)[starts]
-            opens[1:] |= (line[1:] != line[:-1]) | _SENTENCE_ENDS[data[words.ends[:-1] - 1]]
-        opens[words.bounds[:-1][words.counts > 0]] = True
-        self.first = np.flatnonzero(opens)
-        self.last = np.append(self.first[1:], len(starts))[:len(self.first)]
-        self.owners = np.searchsorted(words.bounds, self.first, "right") - 1
-        self.hashes = sequence_hashes(words.hashes(lower=True), self.first, self.last).view(np.int64)
+
+class Windows:
+    """All runs of ``size`` words inside the texts of a chunk."""
+
+    def __init__(self, words: Words, size: int):
+        self.size = size
+        self.words = words.hashes(lower=True)
+        ends = np.repeat(words.bounds[1:], words.counts)
+        #: First word of each window.
+        self.first = np.flatnonzero(np.arange(len(ends)) + size <= ends)
+        self.hashes = sequence_hashes(self.words, self.first, self.first + size).view(np.int64)
+        #: Offsets of the texts' windows.
+        self.bounds = np.searchsorted(self.first, words.bounds)
+        self.owners = np.repeat(np.arange(len(words.counts)), np.diff(self.bounds))
+
+    def anchors(self) -> np.ndarray:
+        """The smallest hash of a few neighbouring words in each window."""
+        least, seen = shingle_hashes(self.words, min(ANCHOR_WORDS, self.size)), 1
+        wanted = self.size - min(ANCHOR_WORDS, self.size) + 1
+        while seen < wanted:
+            step = min(seen, wanted - seen)
+            least, seen = np.minimum(least[:-step], least[step:]), seen + step
+        return least[self.first].view(np.int64)
+
+    def again(self) -> np.ndarray:
+        """Whether each window stood earlier in the same text."""
         order = np.lexsort((self.hashes, self.owners))
-        again = ((self.hashes[order][1:] == self.hashes[order][:-1])
-                 & (self.owners[order][1:] == self.owners[order][:-1]))
-        #: Whether the unit stood earlier in the same text.
-        self.again = np.zeros(len(order), dtype=bool)
-        self.again[order[1:]] = again
+        out = np.zeros(len(order), dtype=bool)
+        out[order[1:]] = ((self.hashes[order][1:] == self.hashes[order][:-1])
+                          & (self.owners[order][1:] == self.owners[order][:-1]))
+        return out
 
-    @property
-    def n_words(self) -> np.ndarray:
-        return self.last - self.first
 
+def _hash_lists(frame: DataFrame, size: int, choose: Callable[[Windows, pa.Array | None], tuple]) -> DataFrame:
+    """Id and chosen hashes of each text; ``frame`` has an id, a text and maybe a list for the choice.
 
-def _unit_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Id, distinct units of the text and their words, and words in units repeated inside the text."""
-    frame = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string"))
-    schema = T.StructType([frame.schema[0], T.StructField("units", T.ArrayType(T.LongType())),
-                           T.StructField("sizes", T.ArrayType(T.IntegerType())),
-                           T.StructField("inside", T.LongType())])
+    ``choose`` gets the windows of some texts and their lists, and returns a
+    hash per window and whether to keep it.
+    """
+    schema = T.StructType([frame.schema[0], T.StructField("hashes", T.ArrayType(T.LongType()))])
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in words_of(batch.column(1), WHITE_SPACE):
-            n = len(words.texts) - 1
-            units = Units(words)
-            new = ~units.again
-            bounds = np.searchsorted(units.owners[new], np.arange(n + 1)).astype(np.int32)
-            inside = np.bincount(units.owners[~new], units.n_words[~new], minlength=n)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(words.first, n),
-                 pa.ListArray.from_arrays(bounds, units.hashes[new]),
-                 pa.ListArray.from_arrays(bounds, units.n_words[new].astype(np.int32)),
-                 pa.array(inside.astype(np.int64))], schema.names)
+            n = len(words.counts)
+            windows = Windows(words, size)
+            lists = batch.column(2).slice(words.first, n) if batch.num_columns > 2 else None
+            hashes, keep = choose(windows, lists)
+            bounds = np.append(0, np.cumsum(keep))[windows.bounds].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, n),
+                                              pa.ListArray.from_arrays(bounds, hashes[keep])], schema.names)
     return map_batches(frame, run, schema)
 
 
+def _anchors(windows: Windows, _: None) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors of all windows; neighbours with the same one give it once."""
+    anchors = windows.anchors()
+    keep = np.ones(len(anchors), dtype=bool)
+    keep[1:] = (anchors[1:] != anchors[:-1]) | (windows.owners[1:] != windows.owners[:-1])
+    return anchors, keep
+
+
+def _windows_at(windows: Windows, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The windows whose anchor is in the text's list."""
+    anchors = windows.anchors()
+    keep = [np.isin(anchors[a:b], own.values) for a, b, own in zip(
+        windows.bounds[:-1], windows.bounds[1:], lists, strict=True)]
+    return windows.hashes, np.concatenate(keep)
+
+
+def _in_several(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of (id, hash), and the hashes that stand under several ids with the smallest id."""
+    rows = lists.select("id", F.explode("hashes").alias("hash"))
+    return rows, (rows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                  .where("first <> last").select("hash", "first"))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              removed_col: str = "removed", min_words: int = MIN_WORDS) -> DataFrame:
     """Cut every passage of at least ``min_words`` words that an earlier document or place holds.
@@ -94,31 +116,23 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     that repeat an id count as one document.  Rows with a null id are only
     compared with themselves, and null texts stay null.
     """
-    table = stored(_unit_table(docs, id_col, text_col))
-    units = (table.where("id IS NOT NULL").select("id", F.explode(F.arrays_zip("units", "sizes")).alias("u"))
-             .select("id", F.col("u.units").alias("unit"), F.col("u.sizes").alias("size")))
-    repeated = (units.groupBy("unit").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                .where("first <> last").select("unit", "first"))
-    later = (units.join(repeated, "unit").where("id <> first").select("id", "unit", "size")
-             .union(table.where("id IS NOT NULL AND inside > 0")
-                    .select("id", F.lit(None).cast("long"), F.col("inside").cast("int"))))
-    cuts = (later.groupBy("id").agg(F.sum("size").alias("words"), F.collect_set("unit").alias("__later"))
-            .where(F.col("words") >= min_words).select(F.col("id").alias("__id"), "__later"))
+    frame = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
+    anchors, shared = _in_several(stored(_hash_lists(frame, min_words, _anchors)))
+    places = anchors.join(shared, "hash").groupBy("id").agg(F.collect_set("hash").alias("anchors"))
+    windows, repeated = _in_several(stored(_hash_lists(frame.join(places, "id"), min_words, _windows_at)))
+    cuts = (windows.join(repeated, "hash").where("id <> first")
+            .groupBy(F.col("id").alias("__id")).agg(F.collect_set("hash").alias("__later")))
     names = [c for c in docs.columns if c != removed_col]
-    joined = docs.select(*names).join(cuts, F.col(id_col) == F.col("__id"), "left")
-    alone = F.when(F.col(id_col).isNull(), F.array().cast("array<bigint>"))
-    joined = joined.select(*names, F.coalesce("__later", alone).alias("__later"))
+    joined = docs.select(*names).join(cuts, F.col(id_col) == F.col("__id"), "left").select(*names, "__later")
     place = names.index(text_col)
     schema = T.StructType([*[docs.schema[c] for c in names], T.StructField(removed_col, SPANS)])
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        lists = batch.column(len(names))
         texts, column = batch.column(place), None
-        rows = np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False))
         spans: list[list] = [[] for _ in range(batch.num_rows)]
-        for row, text, gone in _cut(texts.take(pa.array(rows)), lists.take(pa.array(rows)), min_words):
+        for row, text, gone in _cut(texts, batch.column(len(names)), min_words):
             column = texts.to_pylist() if column is None else column
-            column[rows[row]], spans[rows[row]] = text, gone
+            column[row], spans[row] = text, gone
         columns = [batch.column(k) for k in range(len(names))]
         if column is not None:
             columns[place] = pa.array(column, texts.type)
@@ -130,24 +144,26 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 def _cut(texts: pa.Array, later: pa.Array, min_words: int) -> Iterator[tuple[int, str, list[dict]]]:
     """(row, new text, removed ranges) of the texts that lose a passage."""
     for words in words_of(texts, WHITE_SPACE):
-        units = Units(words)
-        bounds = np.searchsorted(units.owners, np.arange(len(words.texts)))
-        for k in range(len(words.texts) - 1):
-            own = slice(bounds[k], bounds[k + 1])
-            gone = units.again[own] | np.isin(units.hashes[own], later[words.first + k].values)
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
-            runs = [(int(units.first[own][a]), int(units.last[own][b - 1]))
-                    for a, b in edges.reshape(-1, 2)]
-            runs = [(words.starts[a], words.ends[b - 1]) for a, b in runs if b - a >= min_words]
-            if runs:
-                low, high = int(words.texts[k]), int(words.texts[k + 1])
-                keep = np.ones(high - low, dtype=bool)
-                for a, b in runs:
-                    keep[a - low:b - low] = False
-                data = words.data[low:high]
-                heads = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-                yield (words.first + k, data[keep].tobytes().decode("utf-8"),
-                       [{"start": int(heads[a - low]), "end": int(heads[b - low])} for a, b in runs])
+        windows = Windows(words, min_words)
+        gone = windows.again()
+        for k, (a, b) in enumerate(zip(windows.bounds[:-1], windows.bounds[1:], strict=True)):
+            if later[words.first + k].is_valid:
+                gone[a:b] |= np.isin(windows.hashes[a:b], later[words.first + k].values)
+            if not gone[a:b].any():
+                continue
+            # Windows that overlap or touch are one passage.
+            first = windows.first[a:b][gone[a:b]]
+            apart = np.flatnonzero(np.diff(first) > min_words)
+            runs = [(int(words.starts[x]), int(words.ends[y + min_words - 1])) for x, y in zip(
+                first[np.append(0, apart + 1)], first[np.append(apart, len(first) - 1)], strict=True)]
+            low, high = int(words.texts[k]), int(words.texts[k + 1])
+            keep = np.ones(high - low, dtype=bool)
+            for x, y in runs:
+                keep[x - low:y - low] = False
+            data = words.data[low:high]
+            heads = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+            yield (words.first + k, data[keep].tobytes().decode("utf-8"),
+                   [{"start": int(heads[x - low]), "end": int(heads[y - low])} for x, y in runs])
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
