@@ -184,6 +184,12 @@ def test_passages_need_no_capitals_or_marks(documents):
     assert got == without_passages(texts, 25)
 
 
+def test_known_words_in_a_new_order_stay(documents):
+    draw, names = random.Random(4), [f"NAME{k}" for k in range(50)]
+    texts = {k: " ".join(draw.sample(names, 50)) for k in range(20)}
+    assert {r.doc_id: r.text for r in remove_repeated_passages(documents(texts.items())).collect()} == texts
+
+
 def test_repeated_passages_of_odd_rows(odd_documents):
     out = remove_repeated_passages(odd_documents)
     assert out.count() == odd_documents.count() and out.columns == [*odd_documents.columns, "removed"]
