@@ -123,6 +123,12 @@ def test_phrases_equal_brute_force(spark, documents):
     assert got == {k: brute_hits(t, items, 4) for k, t in enumerate(texts)}
 
 
+def test_an_item_in_two_rows_is_listed_once(spark, documents):
+    items = spark.createDataFrame([(7, "a b c"), (7, "c d e"), (8, "b c d")], "item_id long, text string")
+    found = find_passages(build_index(documents([(1, "a b c d e")])), items, size=3).first()
+    assert found["items"] == ["7", "8"]
+
+
 def test_proximity_allows_words_off_their_place(spark, documents):
     index = build_index(documents([(1, "x alpha beta uh gamma delta"), (2, "alpha"), (3, "beta gamma delta")]))
     item = spark.createDataFrame([(7, "alpha beta gamma delta")], "item_id long, text string")

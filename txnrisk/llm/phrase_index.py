@@ -178,9 +178,9 @@ def find_passages(index: DataFrame, items: DataFrame, item_col: str = "item_id",
         found = (found.groupBy("segment", "place")
                  .agg(F.first(id_col).alias(id_col), F.first("n_words").alias("n_words"),
                       F.flatten(F.collect_list("spans")).alias("spans"),
-                      F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
+                      F.flatten(F.collect_list("items")).alias("items")))
     return (found.withColumn("spans", F.array_sort("spans"))
-            .withColumn("items", F.array_sort("items")).drop("segment", "place"))
+            .withColumn("items", F.array_sort(F.array_distinct("items"))).drop("segment", "place"))
 
 
 def _blocks(rows: DataFrame, size: int) -> Iterator[tuple[list[str], list[Passages]]]:
