@@ -92,6 +92,13 @@ def test_one_of_each_group_stays(documents, odd_documents):
     assert without_near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(documents):
+    rows = [(1, "a b c")] * 3 + [(None, "d e f")] * 2 + [(4, " \n")] * 2 + [(5, None)] * 2
+    kept = without_near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [
+        (0, "d e f"), (1, "a b c"), (4, " \n"), (4, " \n"), (5, ""), (5, "")]
+
+
 def test_shingle_sets_are_distinct_per_text():
     words = np.array([1, 2, 1, 2, 9, 1, 2], dtype=np.uint64)
     values, bounds = shingle_sets(words, np.array([0, 4, 4, 5, 7]), 2)

@@ -240,4 +240,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     keyed = docs.withColumn("__key", content_key(id_col, text_col))
     verdicts = near_duplicates(keyed, id_col, text_col, carry=["__key"])
     dropped = verdicts.where("not kept").select("__key").distinct()
-    return keyed.join(dropped, "__key", "left_anti").drop("__key")
+    # Repeated rows share a verdict, so one is chosen here; a number each keeps all rows without words.
+    has_words = F.coalesce(F.col(text_col).cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return (keyed.join(dropped, "__key", "left_anti")
+            .withColumn("__number", F.when(~has_words, F.monotonically_increasing_id()))
+            .dropDuplicates(["__key", "__number"]).drop("__key", "__number"))
