@@ -15,12 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.tables import read, stored
+from txnrisk.llm.tables import join_groups, read, stored
 
 #: Groups that one text's rows are split into before its winners meet.
 SALTS = 64
-#: A group of copies is large beyond this share of all rows; there are at most 1000 of them.
-LARGE_SHARE = 1000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -53,10 +51,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = _combined(texts)
     slim = stored(groups.drop("text"))
     if slim.groupBy("digest").count().where("count > 1").isEmpty():
-        found = _with_groups(stored(texts.select("id", "digest").distinct()), slim, ["digest"])
+        found = join_groups(stored(texts.select("id", "digest").distinct()), slim, ["digest"], "group_size")
     else:
         # Different texts share a digest: their rows find their groups by the text.
-        found = _with_groups(texts.distinct(), stored(groups), ["digest", "text"])
+        found = join_groups(texts.distinct(), stored(groups), ["digest", "text"], "group_size")
     return found.select(F.col("id").alias(id_col), "keep_id", "group_size",
                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
@@ -70,19 +68,6 @@ def _combined(texts: DataFrame) -> DataFrame:
             .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
 
 
-def _with_groups(rows: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
-    """Add its group to each row.
-
-    Rows of large groups meet a broadcast table of at most ``LARGE_SHARE``
-    groups, so that no task gets all of them; the others are joined by key.
-    """
-    total = groups.agg(F.sum("group_size")).first()[0] or 0
-    large = F.col("group_size") * LARGE_SHARE > total
-    few = F.broadcast(groups.where(large))
-    return (rows.join(few, key)
-            .unionByName(rows.join(few, key, "left_anti").join(groups.where(~large), key)))
-
-
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; one of the rows that repeat id and text."""
     kept = exact_copies(docs, id_col, text_col).where("kept").select(

@@ -30,6 +30,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A group is large if it has more than one in this many of all rows; so many groups at most are large.
+LARGE_SHARE = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: list[str], size: str) -> DataFrame:
+    """Add its group to each row; ``size`` is the column of ``groups`` with their number of rows.
+
+    Rows of large groups meet a broadcast table of at most ``LARGE_SHARE``
+    groups, so that no task gets all of them; the others are joined by key.
+    Both tables are read several times, so pass stored ones.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * LARGE_SHARE > total
+    few = F.broadcast(groups.where(large))
+    return (rows.join(few, key)
+            .unionByName(rows.join(few, key, "left_anti").join(groups.where(~large), key)))
+
+
 def content_key(*columns: str) -> Column:
     """A 16-byte key of the values of a row's columns (null differs from empty).
 
