@@ -10,9 +10,10 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from tests.llm.conftest import ODD_TEXTS
-from txnrisk.llm.chat_turns import (TURN_END, canonical_turns, format_turns, read_turns, trained_text)
+from txnrisk.llm import masked_scoring
+from txnrisk.llm.chat_turns import (TURN_END, Messages, canonical_turns, format_turns, read_turns, trained_text)
 from txnrisk.llm.line_rules import line_rules, without_shared_lines
-from txnrisk.llm.masked_scoring import FREQUENT, SHARED, WindowNetwork, masked_scores, train_network
+from txnrisk.llm.masked_scoring import FREQUENT, SHARED, WindowNetwork, masked_scores, train_network, word_classes
 from txnrisk.llm.pieces import model_bytes, vocabulary
 from txnrisk.llm.preference_ranking import fit_ranking, held_out, learn_quality, with_quality
 from txnrisk.llm.subwords import decode, encode
@@ -78,10 +79,34 @@ def test_lines_above_the_limit_go(documents):
         return " ".join(f"w{k}x{i}" for i in range(n))
     rows = [(k, f"{prose(k, 60)}\nShared  banner\n{prose(-k - 1, 5)}") for k in range(6)]
     rows += [(9, "Shared banner\n" * 40 + prose(9, 20)), (10, None)]
-    out = {r.doc_id: r.text for r in without_shared_lines(documents(rows), max_documents=5).collect()}
+    out = {r.doc_id: r.text for r in without_shared_lines(documents(rows)).collect()}
     assert out == {k: t.replace("Shared  banner\n", "") for k, t in rows[:6]}
 
 
+def test_limits_follow_the_size_of_the_host(spark):
+    # Made-up pages: some are mostly lines that their host shows on many pages.
+    draw, rows = random.Random(6), []
+    menus = [f"menu entry {k} of the shared page head" for k in range(12)]
+    for host, size in (("small", 20), (None, 20), ("large", 2_000)):
+        for _ in range(size):
+            own = " ".join(f"w{draw.randrange(10 ** 9)}" for _ in range(draw.choice([15, 60, 90])))
+            shown = draw.sample(menus, 11) if draw.random() < 0.6 else [menus[-1]] * (draw.random() < 0.05)
+            rows.append((len(rows), host, "\n".join([*shown, own, f"rare line {draw.randrange(size // 6)}"])))
+    pages = collections.Counter(host for _, host, _ in rows)
+    seen = collections.Counter((host, line) for _, host, text in rows for line in set(text.split("\n")))
+    expected = {}
+    for k, host, text in rows:
+        lost = sum(len(line.split()) for line in set(text.split("\n")) if seen[host, line] > max(5, pages[host] / 10))
+        n = len(text.split())
+        expected[k] = (lost, n >= 50 and 10 * (n - lost) >= 3 * n)
+    out = line_rules(spark.createDataFrame(rows, "doc_id long, source string, text string")).where("not base_failed")
+    out = {r.doc_id: (r.removed_words, r.kept) for r in out.collect()}
+    assert out == {k: v for k, v in expected.items() if k in out}
+    for host in pages:
+        verdicts = [out[k][1] for k, h, _ in rows if h == host and k in out]
+        assert 0 < sum(verdicts) < len(verdicts)
+
+
 def test_ranking_orders_held_out_documents(documents, spark):
     draw = random.Random(2)
     texts, labels = [], []
@@ -129,6 +154,28 @@ def test_words_of_a_shared_class_count_by_their_frequency(documents):
     assert out[100] - out[200] == pytest.approx(np.log(20))
 
 
+def test_scores_equal_plain_python(documents, monkeypatch):
+    draw = random.Random(4)
+    rows = [(k, " ".join(draw.choice(["The", "cat", f"w{draw.randrange(900)}"]) for _ in range(draw.randint(0, 60))))
+            for k in range(60)]
+    network = WindowNetwork(np.random.default_rng(1).normal(0, 0.5, len(WindowNetwork().flat)))
+    monkeypatch.setattr(masked_scoring, "train_network", lambda blocks: network)
+    docs = documents(rows)
+    classes, shares = word_classes(docs)
+    shares = {r.word: r.share for r in shares.collect()}
+    for row in masked_scores(docs).collect():
+        words = [np.frombuffer(w.lower().encode(), dtype=np.uint8) for w in rows[row.doc_id][1].split()]
+        hashes = [span_hashes(w, np.array([0]), np.array([len(w)]), lower=True) for w in words]
+        own = [int(classes.of(h)[0]) for h in hashes]
+        total = 0.0
+        for k, kind in enumerate(own):
+            seen = [own[k + step] if 0 <= k + step < len(own) else 0 for step in (-2, -1, 1, 2)]
+            hidden = np.tanh(sum(network.embed[place][c].astype(float) for place, c in enumerate(seen)))
+            scores = (hidden @ network.out + network.bias)[1:]
+            total += scores[kind - 1] - np.log(np.exp(scores).sum()) + shares.get(int(hashes[k].view(np.int64)[0]), 0)
+        assert row.log_likelihood == pytest.approx(total, rel=1e-4, abs=1e-6) and row.n_words == len(words)
+
+
 def test_training_predicts_every_word(spark):
     text = bytes(range(5, 12))
     table = spark.createDataFrame([(bytearray(text), [(3,), (4,)])], "classes binary, rows array<struct<n_words: long>>")
@@ -175,6 +222,23 @@ def test_layouts_become_the_same_turns_and_back(spark):
         assert "</s>" not in row.formatted and "[INST]" not in row.formatted
 
 
+def test_long_texts_further_fields_and_lists_of_parts(spark):
+    # Made-up records.
+    long = "ab " * 7_000_000
+    parts = [{"type": "text", "text": "see "}, {"type": "image", "url": "x"}, "this", {"type": "text", "text": " one"}]
+    records = [{"messages": [{"role": "user", "content": long}]},
+               {"id": 7, "messages": [{"role": "user", "content": "a", "name": "Ann"}], "meta": {"tags": [1]}},
+               {"messages": [{"role": "user", "content": parts}, {"role": "assistant", "content": None}]},
+               {"prompt": parts, "response": "b", "score": 0.5}]
+    table = spark.createDataFrame([(k, json.dumps(r)) for k, r in enumerate(records)], "id int, record string")
+    turns = {r.id: [tuple(t) for t in r.turns] for r in canonical_turns(table).collect()}
+    assert turns == {0: [("user", long)], 1: [("user", "a")], 2: [("user", "see this one"), ("assistant", "")],
+                     3: [("user", "see this one"), ("assistant", "b")]}
+    deep = spark.createDataFrame([(0, '{"data": {"log": [{"who": "bot", "said": "x"}]}}')], "id int, record string")
+    found = canonical_turns(deep, mappings=[Messages("data.log", "who", "said")]).first().turns
+    assert [tuple(t) for t in found] == [("assistant", "x")]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     from txnrisk.llm.revisits import resolve_revisits
     rows = [  # id, address, time, kind, status, headers

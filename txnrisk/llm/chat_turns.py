@@ -7,6 +7,7 @@ may mix prompt, instruction and message records.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,20 +15,23 @@ from pyspark.sql import functions as F
 
 
 class Messages(NamedTuple):
-    """Turns are the entries of a list."""
+    """Turns are the entries of a list; ``path`` may lead through several levels."""
 
     path: str
     role: str
     text: str
 
-    @property
-    def fields(self) -> list[str]:
-        return [self.path, f"{self.path}.{self.role}", f"{self.path}.{self.text}"]
+    def present(self, record: Column) -> dict[str, Column]:
+        """Whether the record has each of the named paths."""
+        entries = F.try_variant_get(record, f"$.{self.path}", "array<variant>")
+        return {self.path: entries.isNotNull(),
+                f"{self.path}.{self.role}": F.exists(entries, lambda e: _field(e, self.role).isNotNull()),
+                f"{self.path}.{self.text}": F.exists(entries, lambda e: _field(e, self.text).isNotNull())}
 
     def turns(self, record: Column) -> Column:
         entries = F.try_variant_get(record, f"$.{self.path}", "array<variant>")
         return F.transform(entries, lambda e: _turn(
-            F.try_variant_get(e, f"$.{self.role}", "string"), F.try_variant_get(e, f"$.{self.text}", "string")))
+            F.try_variant_get(e, f"$.{self.role}", "string"), _text(_field(e, self.text))))
 
 
 class Fields(NamedTuple):
@@ -35,13 +39,11 @@ class Fields(NamedTuple):
 
     parts: tuple[tuple[str, str], ...]  # (role, field)
 
-    @property
-    def fields(self) -> list[str]:
-        return [field for _, field in self.parts]
+    def present(self, record: Column) -> dict[str, Column]:
+        return {field: _field(record, field).isNotNull() for _, field in self.parts}
 
     def turns(self, record: Column) -> Column:
-        turns = F.array(*[_turn(F.lit(role), F.try_variant_get(record, f"$.{field}", "string"))
-                          for role, field in self.parts])
+        turns = F.array(*[_turn(F.lit(role), _text(_field(record, field))) for role, field in self.parts])
         return F.filter(turns, lambda t: t["text"] != "")
 
 
@@ -73,40 +75,47 @@ def _turn(role: Column, text: Column) -> Column:
                     F.coalesce(text, F.lit("")).alias("text"))
 
 
-def fingerprint(fields: Column) -> Column:
-    """The hash of a sorted list of nested field paths."""
-    return F.xxhash64(F.array_join(F.array_sort(F.array_distinct(fields)), "\n"))
+def _field(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, f"$.{path}", "variant")
+
+
+def _text(value: Column) -> Column:
+    """A text, or the texts of a list of parts end to end; parts without text add nothing."""
+    parts = F.try_variant_get(value, "$", "array<variant>")
+    texts = F.transform(parts, lambda part: F.when(
+        F.try_variant_get(part, "$", "map<string,variant>").isNull(), F.try_variant_get(part, "$", "string"))
+        .otherwise(F.try_variant_get(part, "$.text", "string")))
+    return F.when(parts.isNull(), F.try_variant_get(value, "$", "string")).otherwise(F.array_join(texts, ""))
 
 
-def _paths(record: Column) -> Column:
-    """Nested field paths of a parsed record, two levels deep; entries of a list share theirs."""
-    top = F.map_keys(F.try_variant_get(record, "$", "map<string,variant>"))
-    inner = F.transform(top, lambda name: F.transform(
-        F.coalesce(F.flatten(F.transform(
-            F.try_variant_get(F.element_at(F.try_variant_get(record, "$", "map<string,variant>"), name),
-                              "$", "array<variant>"),
-            lambda e: F.coalesce(F.map_keys(F.try_variant_get(e, "$", "map<string,variant>")),
-                                 F.array().cast("array<string>")))), F.array().cast("array<string>")),
-        lambda key: F.concat(name, F.lit("."), key)))
-    return F.concat(top, F.flatten(inner))
+def fingerprint(paths: Column) -> Column:
+    """The hash of a list of nested field paths, whatever their order."""
+    return F.xxhash64(F.array_join(F.array_sort(F.array_distinct(paths)), "\n"))
 
 
-def canonical_turns(records: DataFrame, record_col: str = "record", turns_col: str = "turns") -> DataFrame:
+def canonical_turns(records: DataFrame, record_col: str = "record", turns_col: str = "turns",
+                    mappings: Sequence[Messages | Fields] = MAPPINGS) -> DataFrame:
     """Replace a column of JSON records by their turns, an array of (role, text).
 
-    Every record is mapped by its own fingerprint, so layouts may mix.  Null
-    roles and texts become empty.  Records that are null, no valid JSON or of
-    an unknown layout get null turns; an empty list of messages has no field
-    names inside and is told by the list's own name.
+    Every record is mapped by its own fingerprint, so layouts may mix.  It
+    covers the paths that some mapping names; further fields make no
+    difference.  Null roles and texts become empty, and a text may be a list
+    of parts.  Records that are null, no valid JSON or of an unknown layout get
+    null turns; an empty list of messages has no field names inside and is
+    told by the list's own name.
     """
-    parsed = records.withColumn("__record", F.try_parse_json(record_col))
-    parsed = parsed.withColumn("__layout", fingerprint(_paths(F.col("__record"))))
+    # The parser's own limit would turn records with very long texts into nulls.
+    record = F.from_json(record_col, "variant", {"maxStringLen": str(2 ** 31 - 1)})
+    parsed = records.withColumn("__record", record)
+    named = {path: found for m in mappings for path, found in m.present(F.col("__record")).items()}
+    paths = F.array_compact(F.array(*[F.when(found, F.lit(path)) for path, found in named.items()]))
+    parsed = parsed.withColumn("__layout", fingerprint(paths))
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for mapping in MAPPINGS:
-        names = [mapping.fields]
+    for mapping in reversed(mappings):
+        layouts = [list(mapping.present(F.col("__record")))]
         if isinstance(mapping, Messages):
-            names.append([mapping.path])
-        known = [fingerprint(F.array(*[F.lit(f) for f in fields])) for fields in names]
+            layouts.append([mapping.path])
+        known = [fingerprint(F.array(*[F.lit(path) for path in layout])) for layout in layouts]
         turns = F.when(F.col("__layout").isin(known), mapping.turns(F.col("__record"))).otherwise(turns)
     return parsed.withColumn(turns_col, turns).drop("__record", "__layout", *(
         [record_col] if record_col != turns_col else []))

@@ -2,7 +2,7 @@
 
 Lines that very many documents of one host share are page furniture.  Each
 line is reduced to a hash of its lower-cased words, documents are counted per
-host and hash, and lines above a limit are removed.  Documents that keep too
+host and hash, and lines in too large a share of the host are removed.  Documents that keep too
 little of their text are rejected, and so are documents that fail the rules
 on length and repetition.
 """
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.tables import content_key, map_batches, read, stored
+from txnrisk.llm.tables import content_key, join_groups, map_batches, read, stored
 from txnrisk.llm.words import WHITE_SPACE, Words, byte_table, sequence_hashes, shingle_hashes, span_hashes, words_of
 
-#: A line may stand in this many documents of a host.
-MAX_DOCUMENTS = 50
+#: A line may stand in this share of a host's documents, and in so many of them in any case.
+MAX_DOCUMENTS_PERCENT = 10
+FREE_DOCUMENTS = 5
 #: A document must keep this share of its words.
 KEEP_PERCENT = 30
 MIN_WORDS = 50
@@ -117,22 +118,26 @@ def _profile(docs: DataFrame, columns: Sequence[str], host_col: str, text_col: s
 
 
 def line_rules(docs: DataFrame, columns: Sequence[str] = ("doc_id",), host_col: str = "source",
-               text_col: str = "text", max_documents: int = MAX_DOCUMENTS,
-               keep_percent: int = KEEP_PERCENT) -> DataFrame:
+               text_col: str = "text", max_percent: int = MAX_DOCUMENTS_PERCENT,
+               free_documents: int = FREE_DOCUMENTS, keep_percent: int = KEEP_PERCENT) -> DataFrame:
     """Judge every document by the rules and by how much of it is shared lines.
 
     Returns the named columns with ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``removed_words``,
-    ``removed`` (hashes of the lines above the limit) and ``kept``.  A line
-    counts once per document.  Null texts have no words and fail; a null host
+    ``removed`` (hashes of the lines above the limit) and ``kept``.  A line is
+    above it in more than ``max_percent`` percent of its host's documents and in
+    more than ``free_documents`` of them; it counts once per document.  Null texts have no words and fail; a null host
     is a host of its own; repeated rows count as documents of their own.
     """
     profile = stored(_profile(docs, columns, host_col, text_col))
     lines = profile.select("__host", "__row", F.explode(F.arrays_zip("__lines", "__sizes")).alias("l"))
     lines = lines.select("__host", "__row", F.col("l.__lines").alias("line"),
                          F.col("l.__sizes").alias("size"))
-    frequent = (lines.groupBy("__host", "line").agg(F.count("*").alias("documents"))
-                .where(F.col("documents") > max_documents).drop("documents"))
+    hosts = stored(profile.groupBy("__host").agg(F.count("*").alias("of")))
+    counted = stored(lines.groupBy("__host", "line").agg(F.count("*").alias("documents"))
+                     .where(F.col("documents") > free_documents))
+    frequent = (join_groups(counted, hosts, ["__host"], "of")
+                .where(100 * F.col("documents") > max_percent * F.col("of")).select("__host", "line"))
     lost = (lines.join(frequent, ["__host", "line"]).groupBy("__row")
             .agg(F.sum("size").alias("removed_words"), F.collect_list("line").alias("removed")))
     judged = (profile.drop("__lines", "__sizes", "__host").join(lost, "__row", "left").drop("__row")
@@ -144,10 +149,11 @@ def line_rules(docs: DataFrame, columns: Sequence[str] = ("doc_id",), host_col:
 
 
 def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source",
-                         text_col: str = "text", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+                         text_col: str = "text", max_percent: int = MAX_DOCUMENTS_PERCENT,
+                         free_documents: int = FREE_DOCUMENTS) -> DataFrame:
     """The documents that are kept, their texts without the lines above the limit."""
     keyed = docs.withColumn("__key", content_key(id_col, host_col, text_col))
-    verdicts = (line_rules(keyed, ["__key"], host_col, text_col, max_documents)
+    verdicts = (line_rules(keyed, ["__key"], host_col, text_col, max_percent, free_documents)
                 .where("kept").groupBy("__key").agg(F.first("removed").alias("__removed")))
     names = docs.columns
     frame = keyed.join(verdicts, "__key").select(*names, "__removed")

@@ -105,7 +105,7 @@ def _as_blocks(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
             own = classes.of(hashes)
             rare = own > FREQUENT
             kinds, places = np.unique(hashes[rare], return_inverse=True)
-            numbers = np.zeros(len(own), dtype=np.int32)
+            numbers = np.zeros(len(own), dtype=_number_type(len(kinds)))
             numbers[rare] = places + 1
             n = len(words.counts)
             rows = pa.StructArray.from_arrays(
@@ -118,6 +118,11 @@ def _as_blocks(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
     return map_batches(frame, run, schema)
 
 
+def _number_type(n: int) -> type:
+    """The smallest type that holds the numbers up to ``n``."""
+    return np.uint16 if n < 1 << 16 else np.uint32
+
+
 def _one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -229,29 +234,47 @@ def masked_scores(docs: DataFrame, text_col: str = "text") -> DataFrame:
     weights = train_network(blocks).flat
     found = (blocks.select("block", F.posexplode("words").alias("k", "word")).join(shares, "word")
              .groupBy("block").agg(F.collect_list(F.struct("k", "share")).alias("shares")))
-    frame = blocks.drop("words").join(found, "block", "left").drop("block")
-    schema = T.StructType([*blocks.schema["rows"].dataType.elementType.fields,
-                           T.StructField("log_likelihood", T.DoubleType())])
+    fields = blocks.schema["rows"].dataType.elementType.fields
+    likelihood = T.StructField("log_likelihood", T.DoubleType())
+    # One sum per text goes to the words' shares, not the class of every word.
+    judged = T.StructType([blocks.schema["block"], T.StructField("rows", T.ArrayType(T.StructType([*fields, likelihood]))),
+                           blocks.schema["numbers"], T.StructField("n_shared", T.LongType())])
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def predict(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(weights)
-        for rows, classes, numbers, shares in zip(*batch.columns, strict=True):
+        for block, rows, classes, numbers, n_shared in zip(*batch.columns, strict=True):
             columns = rows.values.flatten()
-            counts = columns[-1].to_numpy()
-            data, at, _ = _padded(classes.as_py(), counts)
+            data, at, _ = _padded(classes.as_py(), columns[-1].to_numpy())
             own = [network.log_probabilities(data, at[k:k + BATCH]) for k in range(0, len(at), BATCH)]
-            logs = np.concatenate([np.zeros(1), *own]).astype(np.float64)
+            structs = pa.StructArray.from_arrays(
+                [*columns, pa.array(_sums(np.concatenate([np.zeros(0), *own]), columns[-1].to_numpy()))],
+                fields=[*rows.type.value_type, pa.field("log_likelihood", pa.float64())])
+            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), _one_list(structs), pa.array([numbers.as_py()]),
+                                              pa.array([n_shared.as_py()])], judged.names)
+    scored = map_batches(blocks.select("block", "rows", "classes", "numbers", F.size("words").cast("long")), predict, judged)
+
+    def add_shares(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows, numbers, n_shared, shares in zip(*batch.columns, strict=True):
+            columns = rows.values.flatten()
+            table = np.zeros(n_shared.as_py() + 1)
             if shares.is_valid:
                 k, share = (c.to_numpy() for c in shares.values.flatten())
-                table = np.zeros(len(k) + 1)
                 table[k + 1] = share
-                logs[1:] += table[np.frombuffer(numbers.as_py(), dtype=np.int32)]
-            sums = np.cumsum(logs)[np.append(0, np.cumsum(counts))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(sums))], schema.names)
-    return (map_batches(frame, run, schema)
+            logs = table[np.frombuffer(numbers.as_py(), dtype=_number_type(len(table) - 1))]
+            total = columns[-1].to_numpy() + _sums(logs, columns[-2].to_numpy())
+            yield pa.RecordBatch.from_arrays([*columns[:-1], pa.array(total)], schema.names)
+    schema = T.StructType([*fields, likelihood])
+    frame = scored.join(found, "block", "left").drop("block")
+    return (map_batches(frame, add_shares, schema)
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
 
 
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of the first ``counts[0]`` values, the next ``counts[1]`` and so on."""
+    totals = np.append(0.0, np.cumsum(values, dtype=np.float64))
+    return np.diff(totals[np.append(0, np.cumsum(counts))])
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document."""
     return masked_scores(read(spark, data_dir, "documents").select("doc_id", "text"))

@@ -179,7 +179,7 @@ def find_passages(index: DataFrame, items: DataFrame, item_col: str = "item_id",
                  .agg(F.first(id_col).alias(id_col), F.first("n_words").alias("n_words"),
                       F.flatten(F.collect_list("spans")).alias("spans"),
                       F.flatten(F.collect_list("items")).alias("items")))
-    return (found.withColumn("spans", F.array_sort("spans"))
+    return (found.withColumn("spans", F.array_sort(F.array_distinct("spans")))
             .withColumn("items", F.array_sort(F.array_distinct("items"))).drop("segment", "place"))
 
 
