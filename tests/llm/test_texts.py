@@ -86,7 +86,7 @@ def test_lines_above_the_limit_go(documents):
 def test_limits_follow_the_size_of_the_host(spark):
     # Made-up pages: some are mostly lines that their host shows on many pages.
     draw, rows = random.Random(6), []
-    menus = [f"menu entry {k} of the shared page head" for k in range(12)]
+    menus = [" ".join(f"menu{k}.{i}" for i in range(7)) for k in range(12)]
     for host, size in (("small", 20), (None, 20), ("large", 2_000)):
         for _ in range(size):
             own = " ".join(f"w{draw.randrange(10 ** 9)}" for _ in range(draw.choice([15, 60, 90])))
@@ -161,8 +161,11 @@ def test_scores_equal_plain_python(documents, monkeypatch):
     network = WindowNetwork(np.random.default_rng(1).normal(0, 0.5, len(WindowNetwork().flat)))
     monkeypatch.setattr(masked_scoring, "train_network", lambda blocks: network)
     docs = documents(rows)
-    classes, shares = word_classes(docs)
-    shares = {r.word: r.share for r in shares.collect()}
+    classes, table = word_classes(docs)
+    counts = {r.word: r.n for r in table.collect()}
+    sizes = collections.Counter()
+    for word, n in counts.items():
+        sizes[int(classes.of(np.array([word]).view(np.uint64))[0])] += n
     for row in masked_scores(docs).collect():
         words = [np.frombuffer(w.lower().encode(), dtype=np.uint8) for w in rows[row.doc_id][1].split()]
         hashes = [span_hashes(w, np.array([0]), np.array([len(w)]), lower=True) for w in words]
@@ -172,7 +175,9 @@ def test_scores_equal_plain_python(documents, monkeypatch):
             seen = [own[k + step] if 0 <= k + step < len(own) else 0 for step in (-2, -1, 1, 2)]
             hidden = np.tanh(sum(network.embed[place][c].astype(float) for place, c in enumerate(seen)))
             scores = (hidden @ network.out + network.bias)[1:]
-            total += scores[kind - 1] - np.log(np.exp(scores).sum()) + shares.get(int(hashes[k].view(np.int64)[0]), 0)
+            total += scores[kind - 1] - np.log(np.exp(scores).sum())
+            if kind in sizes:
+                total += np.log(counts[int(hashes[k].view(np.int64)[0])] / sizes[kind])
         assert row.log_likelihood == pytest.approx(total, rel=1e-4, abs=1e-6) and row.n_words == len(words)
 
 

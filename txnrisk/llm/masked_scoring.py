@@ -6,8 +6,8 @@ probabilities of all its words, each predicted with that word left out.
 
 Frequent words have a class of their own; the others share classes by hash,
 within which a word is as likely as its share of the class in all documents.
-These shares form a table with a row per distinct word, which is joined to the
-words of blocks of texts.  Every task trains on its own documents and the
+Their counts form a table with a row per distinct word, which is joined to the
+distinct words of blocks of texts.  Every task trains on its own documents and the
 weights are averaged on Spark, so training predicts every word of the corpus
 once and no task or driver holds more than one model.
 """
@@ -44,6 +44,7 @@ BLOCK_BYTES = 4 << 20
 class Classes(NamedTuple):
     frequent: np.ndarray    # sorted hashes of the words with their own class
     order: np.ndarray       # their classes
+    logs: np.ndarray        # log of all occurrences of words in each class; 0 for a word of its own
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         out = (hashes % np.uint64(SHARED)).astype(np.int64) + 1 + FREQUENT
@@ -56,8 +57,9 @@ class Classes(NamedTuple):
 def word_classes(docs: DataFrame, text_col: str = "text") -> tuple[Classes, DataFrame]:
     """Count all words of all texts and give the most frequent ones a class of their own.
 
-    The table holds the other words' hashes (``word``) and the log of their
-    share of all occurrences in their class (``share``).
+    The table holds the hashes (``word``) and numbers of occurrences (``n``) of
+    the other words.  Their log, less that of their class, is the log of the
+    word's share of the class.
     """
     schema = T.StructType([T.StructField("word", T.LongType()), T.StructField("n", T.LongType())])
 
@@ -75,11 +77,11 @@ def word_classes(docs: DataFrame, text_col: str = "text") -> tuple[Classes, Data
     high, low = F.shiftrightunsigned("word", 32), F.col("word").bitwiseAND(0xFFFFFFFF)
     shared = ((high % SHARED) * (2 ** 32 % SHARED) + low % SHARED) % SHARED
     others = counts.where(~F.col("word").isin([r["word"] for r in top])).withColumn("k", shared)
-    totals = others.groupBy("k").agg(F.sum("n").alias("total"))
-    shares = (others.join(F.broadcast(totals), "k")
-              .select("word", F.log(F.col("n") / F.col("total")).alias("share")))
+    logs = np.zeros(CLASSES)
+    for row in others.groupBy("k").agg(F.sum("n").alias("total")).collect():
+        logs[row["k"] + 1 + FREQUENT] = np.log(row["total"])
     order = np.argsort(frequent)
-    return Classes(frequent[order], order + 1), shares
+    return Classes(frequent[order], order + 1, logs), others.select("word", "n")
 
 
 def _as_blocks(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
@@ -87,8 +89,7 @@ def _as_blocks(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
 
     ``rows`` holds the other columns and ``n_words`` of its texts, ``classes``
     one byte per word, all texts end to end.  ``words`` are the distinct words
-    in shared classes, and ``numbers`` says for each word of the texts which of
-    them it is, counted from 1 (0: none).
+    in shared classes, and ``places`` says which of them each text holds.
     """
     others = [c for c in docs.columns if c != text_col]
     frame = docs.select(*others, F.col(text_col).cast("string"))
@@ -96,7 +97,7 @@ def _as_blocks(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
         T.StructField("block", T.LongType()),
         T.StructField("rows", T.ArrayType(T.StructType(
             [*frame.schema.fields[:-1], T.StructField("n_words", T.LongType())]))),
-        T.StructField("classes", T.BinaryType()), T.StructField("numbers", T.BinaryType()),
+        T.StructField("classes", T.BinaryType()), T.StructField("places", T.BinaryType()),
         T.StructField("words", T.ArrayType(T.LongType()))])
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -105,8 +106,6 @@ def _as_blocks(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
             own = classes.of(hashes)
             rare = own > FREQUENT
             kinds, places = np.unique(hashes[rare], return_inverse=True)
-            numbers = np.zeros(len(own), dtype=_number_type(len(kinds)))
-            numbers[rare] = places + 1
             n = len(words.counts)
             rows = pa.StructArray.from_arrays(
                 [*(batch.column(k).slice(words.first, n) for k in range(len(others))),
@@ -114,13 +113,19 @@ def _as_blocks(docs: DataFrame, classes: Classes, text_col: str) -> DataFrame:
                 fields=[*(batch.schema.field(k) for k in range(len(others))), pa.field("n_words", pa.int64())])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([uuid.uuid4().int >> 65]), _one_list(rows), pa.array([own.tobytes()]),
-                 pa.array([numbers.tobytes()]), _one_list(pa.array(kinds.view(np.int64)))], schema.names)
+                 pa.array([_packed(words.owners[rare] * len(kinds) + places)]), _one_list(pa.array(kinds.view(np.int64)))], schema.names)
     return map_batches(frame, run, schema)
 
 
-def _number_type(n: int) -> type:
-    """The smallest type that holds the numbers up to ``n``."""
-    return np.uint16 if n < 1 << 16 else np.uint32
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers without their order, as the bytes of their distances; compresses well."""
+    steps = np.diff(np.sort(numbers), prepend=0).astype(np.uint64)
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view(np.int64)
+    return np.cumsum(steps)
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -229,43 +234,48 @@ def masked_scores(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Repeated rows are trained on as often as they occur and scored alike.
     The last digits depend on how the rows are dealt over tasks.
     """
-    classes, shares = word_classes(docs, text_col)
+    classes, counts = word_classes(docs, text_col)
     blocks = stored(_as_blocks(docs.drop("n_words", "log_likelihood", "per_word"), classes, text_col))
     weights = train_network(blocks).flat
-    found = (blocks.select("block", F.posexplode("words").alias("k", "word")).join(shares, "word")
-             .groupBy("block").agg(F.collect_list(F.struct("k", "share")).alias("shares")))
     fields = blocks.schema["rows"].dataType.elementType.fields
     likelihood = T.StructField("log_likelihood", T.DoubleType())
-    # One sum per text goes to the words' shares, not the class of every word.
-    judged = T.StructType([blocks.schema["block"], T.StructField("rows", T.ArrayType(T.StructType([*fields, likelihood]))),
-                           blocks.schema["numbers"], T.StructField("n_shared", T.LongType())])
+    rows_type = T.ArrayType(T.StructType([*fields, likelihood]))
+    judged = T.StructType([blocks.schema["block"], T.StructField("rows", rows_type), blocks.schema["places"],
+                           T.StructField("n_kinds", T.LongType())])
 
     def predict(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(weights)
-        for block, rows, classes, numbers, n_shared in zip(*batch.columns, strict=True):
+        for k, (rows, kinds) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
             columns = rows.values.flatten()
-            data, at, _ = _padded(classes.as_py(), columns[-1].to_numpy())
-            own = [network.log_probabilities(data, at[k:k + BATCH]) for k in range(0, len(at), BATCH)]
+            data, at, _ = _padded(kinds.as_py(), columns[-1].to_numpy())
+            logs = np.concatenate([np.zeros(0), *(
+                network.log_probabilities(data, at[low:low + BATCH]) for low in range(0, len(at), BATCH))])
+            sums = _sums(logs - classes.logs[data[at]], columns[-1].to_numpy())
             structs = pa.StructArray.from_arrays(
-                [*columns, pa.array(_sums(np.concatenate([np.zeros(0), *own]), columns[-1].to_numpy()))],
-                fields=[*rows.type.value_type, pa.field("log_likelihood", pa.float64())])
-            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), _one_list(structs), pa.array([numbers.as_py()]),
-                                              pa.array([n_shared.as_py()])], judged.names)
-    scored = map_batches(blocks.select("block", "rows", "classes", "numbers", F.size("words").cast("long")), predict, judged)
-
-    def add_shares(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for rows, numbers, n_shared, shares in zip(*batch.columns, strict=True):
+                [*columns, pa.array(sums)], fields=[*rows.type.value_type, pa.field("log_likelihood", pa.float64())])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(k, 1), _one_list(structs), batch.column(3).slice(k, 1),
+                                              batch.column(4).slice(k, 1)], judged.names)
+
+    def add_counts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows, places, n_kinds, found in zip(*batch.columns, strict=True):
             columns = rows.values.flatten()
-            table = np.zeros(n_shared.as_py() + 1)
-            if shares.is_valid:
-                k, share = (c.to_numpy() for c in shares.values.flatten())
-                table[k + 1] = share
-            logs = table[np.frombuffer(numbers.as_py(), dtype=_number_type(len(table) - 1))]
-            total = columns[-1].to_numpy() + _sums(logs, columns[-2].to_numpy())
+            total = columns[-1].to_numpy()
+            if found.is_valid:
+                k, n = (c.to_numpy() for c in found.values.flatten())
+                logs = np.zeros(n_kinds.as_py())
+                logs[k] = np.log(n)
+                text, kind = np.divmod(_unpacked(places.as_py()), len(logs))
+                total = total + np.bincount(text, logs[kind], len(total))
             yield pa.RecordBatch.from_arrays([*columns[:-1], pa.array(total)], schema.names)
+
+    # One sum per text and its distinct words meet the counts, not the class of every word.
+    # A word that occurs once adds log 1 = 0 and needs no row.
+    found = (blocks.select("block", F.posexplode("words").alias("k", "word")).join(counts.where("n > 1"), "word")
+             .groupBy("block").agg(F.collect_list(F.struct("k", "n")).alias("found")))
+    scored = map_batches(blocks.select("block", "rows", "classes", "places", F.size("words").cast("long")), predict, judged)
     schema = T.StructType([*fields, likelihood])
     frame = scored.join(found, "block", "left").drop("block")
-    return (map_batches(frame, add_shares, schema)
+    return (map_batches(frame, add_counts, schema)
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
 
 
