@@ -1,10 +1,12 @@
 import itertools
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import smote as sm
+from txnrisk.operators.partition_tree import PartitionTree
 
 COLS = ["amt", "lat", "long", "merch_lat", "merch_long"]
 
@@ -132,13 +134,29 @@ def test_no_pairs_beyond_block_for_isolated_clusters(spark):
     assert not list(itertools.islice((a for a in got if len(got[a]) != 3), 1))
 
 
-def test_dense_cluster_is_resolved_on_finer_grids(spark):
-    # 600 distinct rows packed into a tiny corner next to a sparse spread:
-    # the crowded start cell sends its queries to finer grids; the answer
-    # stays exact.
+@pytest.mark.parametrize("cell_points", [20, 20_000])
+def test_dense_cluster_next_to_a_sparse_spread(spark, cell_points):
+    # 600 distinct rows packed into a tiny corner next to few others; with
+    # small cells, neighbours lie in several of them.
     points = {i: (0.001 * (i % 30), 30.0 + 0.0001 * (i // 30), -100.0 + 0.0003 * i, 31.0, -99.0)
               for i in range(600)}
     points.update({1000 + i: (float(10 + (i * 37) % 900), 25.0 + (i * 7) % 20, -120.0 + (i * 3) % 50,
                               30.0, -100.0) for i in range(60)})
-    got = neighbour_lists(sm.nearest_neighbors(frame(spark, points), k=4))
+    points.update({2000 + i: points[i % 3] for i in range(9)})
+    got = neighbour_lists(sm.nearest_neighbors(frame(spark, points), k=4, cell_points=cell_points))
     assert got == brute_force(points, 4)
+
+
+def test_points_compared_per_row_stay_flat(spark, sf001):
+    # Ten times the fraud rows, the same number of comparisons for each.
+    compared = []
+    for folder in (sf001, sf001.replace("sf0.01", "sf0.1")):
+        rows = sm.eligible_points(spark.read.parquet(f"{folder}/txn_train.parquet")).select("row_idx", *COLS).toPandas()
+        rows = rows.drop_duplicates(COLS)
+        points, ids = rows[COLS].to_numpy(), rows["row_idx"].to_numpy()
+        tree = PartitionTree(points, ids, ids)
+        n = len(points)
+        who, _, _ = tree.nearest(points, ids, np.full(n, 5), np.full(n, np.inf), np.arange(n))
+        assert len(who) == 5 * n
+        compared.append(tree.compared / n)
+    assert compared[1] < 1.5 * compared[0]

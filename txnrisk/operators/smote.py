@@ -7,21 +7,19 @@ Neighbour search never pairs every minority row with every other one:
    a site can ever be someone's neighbour, so a site keeps at most that many
    member ids (a rank filter that Spark applies partially before the
    shuffle, so a site holding a third of all rows costs no more).
-2. *Grid search over sites.*  Sites are bucketed on an isotropic grid over
-   the two widest coordinates.  Each query site looks at its 3 x 3 block of
-   cells; its result is *certified* when the last needed neighbour is
-   closer than the block's edge, because every site outside the block is at
-   least that far away.  Uncertified queries move to a grid of twice the
-   cell width; once the block spans the data every query is certified.
-   Queries in crowded cells start on finer grids, so dense regions certify
-   on small cells and sparse ones on coarse cells; the candidates per query
-   stay bounded by local density.
+2. *Partition tree.*  A tree over all coordinates deals the sites into cells
+   of equally many points, one Spark group each.  A site is first searched in
+   its own cell.  The distance of its last neighbour there then tells which
+   other cells can hold a nearer one, and only these are searched, each with
+   a tree of its own (:mod:`txnrisk.operators.partition_tree`).  Every other
+   cell is at least that far away, so the result is exact, and the number of
+   points a row is compared with hardly grows with the table.
 3. *Members.*  Each row gets its own site's other members first (distance
-   0, by id), then the certified outside neighbours.
+   0, by id), then the neighbours outside.
 
-``slack`` relaxes the certificate for the bucketed variant: a result is
-accepted once its last distance is within ``max(ratio * edge, edge + add)``,
-which bounds its error against the exact answer and ends the search sooner.
+``slack`` ends the search sooner: a cell or leaf is skipped unless it could
+bring the last distance below ``1 / ratio`` of the known one and ``add`` below
+it, which bounds the error against the exact answer.
 
 Synthetic rows interpolate ``base + u * (neighbour - base)`` with ``u`` and
 the neighbour drawn from a hash of ``(seed, base id, copy number)``, so the
@@ -30,21 +28,24 @@ output does not depend on partitioning (Chawla et al., JAIR 16, 2002).
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.partition_tree import (PartitionTree, farthest, leaf_of, levels_for, reached, searched_radius,
+                                              split_evenly)
 from txnrisk.operators.running import running_totals
 from txnrisk.session import cut_lineage
 
 SMOTE_COLUMNS = ["amt", "lat", "long", "merch_lat", "merch_long"]
-_TARGET_SITES_PER_CELL = 4.0
-# A cell holding more sites than this sends its queries to finer grids first.
-_CROWDED_CELL = 64
-_MAX_REFINEMENTS = 30
-_EDGE_GUARD = 1e-9
+#: Points in a cell of the partition tree, and the largest number of cells.
+CELL_POINTS = 20_000
+MAX_CELLS = 8192
+#: Points read on the driver for each cell to decide where cells end.
+SAMPLE_PER_CELL = 20
 
 
 def eligible_points(model_df: DataFrame, cols: Sequence[str] = SMOTE_COLUMNS,
@@ -56,52 +57,82 @@ def eligible_points(model_df: DataFrame, cols: Sequence[str] = SMOTE_COLUMNS,
     return model_df.where(cond)
 
 
-def _distance(cols: Sequence[str], a: str, b: str):
-    total = None
-    for c in cols:
-        d = F.col(f"{a}{c}") - F.col(f"{b}{c}")
-        total = d * d if total is None else total + d * d
-    return F.sqrt(total)
-
-
 def _neighbor_schema() -> str:
     return "row_idx bigint, neighbour_idx bigint, rank int, distance double"
 
 
-def _start_levels(sites: DataFrame, gx: str, gy: str, width: float) -> DataFrame:
-    """``(site, start)`` for sites in crowded cells: the grid level (0 is
-    ``width``, -1 half of it, ...) at which their cell first holds at most
-    :data:`_CROWDED_CELL` sites.  Only sites still crowded are looked at
-    again, one aggregation per halving; sites absent from the result start
-    at level 0.
+def _outside_neighbors(points: DataFrame, cols: Sequence[str], slack: tuple[float, float] | None,
+                       cell_points: int) -> DataFrame:
+    """``(site, neighbour_idx, orank, distance)``: the nearest points of other sites.
+
+    ``points`` has ``site``, ``hid`` (the point's id), the coordinates and
+    ``need``, the number of neighbours wanted (0 in all but one row of a site).
     """
-    def crowded_at(df: DataFrame, w: float) -> DataFrame:
-        cell = {"cx": F.floor(F.col(gx) / w), "cy": F.floor(F.col(gy) / w)}
-        keyed = df.withColumns(cell)
-        occ = keyed.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("occ"))
-        full = occ.where(F.col("occ") > F.lit(_CROWDED_CELL)).select("cx", "cy")
-        return keyed.join(full, ["cx", "cy"], "left_semi").select("site", gx, gy)
-
-    levels = []
-    crowded = cut_lineage(crowded_at(sites.select("site", gx, gy), width))
-    level = 0
-    while level > -_MAX_REFINEMENTS and crowded.take(1):
-        level -= 1
-        still = cut_lineage(crowded_at(crowded, width * 2.0 ** level))
-        levels.append(crowded.join(still, "site", "left_anti")
-                      .select("site", F.lit(level).alias("start")))
-        crowded = still
-    if crowded.take(1):
-        levels.append(crowded.select("site", F.lit(level).alias("start")))
-    out = sites.sparkSession.createDataFrame([], "site bigint, start int")
-    for part in levels:
-        out = out.unionByName(part)
-    return out
+    spark, cols = points.sparkSession, list(cols)
+    n = points.count()
+    levels = levels_for(min(n, cell_points * MAX_CELLS), cell_points)
+    # A bounded sample decides where cells end; their exact boxes are measured below.
+    every = max(n // (SAMPLE_PER_CELL << levels), 1)
+    sample = points.where(F.pmod(F.xxhash64("hid"), F.lit(every)) == 0).select(*cols).toPandas().to_numpy()
+    levels = min(levels, levels_for(len(sample), 1))
+    _, axes, cuts = split_evenly(sample, levels)
+
+    @F.pandas_udf("int")
+    def cell_of(*coords: pd.Series) -> pd.Series:
+        return pd.Series(leaf_of(np.column_stack(coords), axes, cuts), dtype="int32")
+
+    celled = cut_lineage(points.withColumn("cell", cell_of(*cols) if levels else F.lit(0)))
+    found_type = "array<struct<distance:double,id:bigint>>"
+    schema = f"site bigint, need int, {', '.join(f'{c} double' for c in cols)}, radius double, found {found_type}"
+
+    def tree(frame: pd.DataFrame) -> PartitionTree:
+        return PartitionTree(frame[cols].to_numpy(), frame["hid"].to_numpy(), frame["site"].to_numpy())
+
+    def searched(queries: pd.DataFrame, frame: pd.DataFrame, own: np.ndarray | None) -> pd.DataFrame:
+        need = queries["need"].to_numpy()
+        radius = np.full(len(queries), np.inf) if own is not None else queries["radius"].to_numpy()
+        who, ids, distance = tree(frame).nearest(queries[cols].to_numpy(), queries["site"].to_numpy(), need, radius,
+                                                 own, slack)
+        pairs = [{"distance": d, "id": i} for d, i in zip(distance.tolist(), ids.tolist())]
+        ends = np.searchsorted(who, np.arange(len(queries) + 1)).tolist()
+        return queries.assign(radius=np.minimum(radius, farthest(who, distance, need)),
+                              found=pd.Series([pairs[a:b] for a, b in zip(ends, ends[1:])], queries.index, object))[
+                                  ["site", "need", *cols, "radius", "found"]]
+
+    def in_own_cell(frame: pd.DataFrame) -> pd.DataFrame:
+        own = np.flatnonzero(frame["need"] > 0)
+        return searched(frame.iloc[own], frame, own)
+
+    near = celled.groupBy("cell").applyInPandas(in_own_cell, schema)
+    if levels:
+        near = cut_lineage(near)
+        corners = np.full((2, 1 << levels, len(cols)), np.inf)
+        for row in celled.groupBy("cell").agg(*[f(c) for f in (F.min, F.max) for c in cols]).collect():
+            corners[:, row["cell"]] = np.array(row[1:]).reshape(2, -1)
+        low, high = corners[0], np.where(np.isinf(corners[1]), -np.inf, corners[1])
+
+        def visits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                points = frame[cols].to_numpy()
+                own = leaf_of(points, axes, cuts)
+                who, cell = reached(points, searched_radius(frame["radius"].to_numpy(), slack), low, high)
+                other = cell != own[who]
+                yield frame.iloc[who[other]].assign(cell=cell[other].astype("int32"))
+
+        visitors = near.drop("found").mapInPandas(visits, schema.replace(f"found {found_type}", "cell int"))
+        farther = (visitors.groupBy("cell").cogroup(celled.groupBy("cell"))
+                   .applyInPandas(lambda queries, frame: searched(queries, frame, None), schema))
+        near = (near.union(farther).groupBy("site").agg(F.max("need").alias("need"),
+                                                        F.flatten(F.collect_list("found")).alias("found")))
+    best = F.slice(F.array_sort("found"), F.lit(1), F.col("need"))
+    return (near.select("site", F.posexplode(best).alias("place", "near"))
+            .select("site", F.col("near.id").alias("neighbour_idx"), (F.col("place") + 1).alias("orank"), "near.distance"))
 
 
 def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
                       cols: Sequence[str] = SMOTE_COLUMNS,
-                      slack: tuple[float, float] | None = None) -> DataFrame:
+                      slack: tuple[float, float] | None = None,
+                      cell_points: int = CELL_POINTS) -> DataFrame:
     """The ``k`` nearest other points of every point, Euclidean over ``cols``.
 
     Output ``row_idx, neighbour_idx, rank, distance``; ranks order by
@@ -114,10 +145,7 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
     # so that the search below never recomputes the upstream plan.
     pts = cut_lineage(points.select(F.col(id_col).alias("id"),
                                     *[F.col(c).cast("double").alias(c) for c in cols]))
-    stats = pts.agg(F.count(F.lit(1)).alias("m"),
-                    *[e for c in cols for e in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))]
-                    ).first()
-    m = stats["m"]
+    m = pts.count()
     k = min(k, m - 1)
     if k <= 0:
         return spark.createDataFrame([], _neighbor_schema())
@@ -130,77 +158,10 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
     heads = cut_lineage(members.withColumn("pos", F.row_number().over(w_site))
                         .where(F.col("pos") <= k + 1).select("site", F.col("id").alias("hid"), "pos"))
 
-    # 2. Grid search for sites that need outside neighbours.
-    ranges = {c: (stats[f"hi_{c}"] - stats[f"lo_{c}"]) for c in cols}
-    gx, gy = sorted(cols, key=lambda c: -ranges[c])[:2]
-    span = max(ranges[gx], ranges[gy], 1e-12)
-    n_sites = sites.count()
-    area = max(ranges[gx], 1e-12) * max(ranges[gy], 1e-12)
-    width = math.sqrt(area * _TARGET_SITES_PER_CELL / max(n_sites, 1))
-    width = min(max(width, span / 1e6), span)
-
-    # Queries in crowded cells start on finer grids: each halving of the
-    # width cuts a cell's share of a 2-D cluster about fourfold, so a dense
-    # cluster is resolved on small cells and never scanned as a whole.
-    starts = _start_levels(sites, gx, gy, width)
-    sq = sites.join(starts, "site", "left").select(
-        *[F.col(c).alias(f"q_{c}") for c in cols], F.col("site").alias("q_site"),
-        (F.lit(k + 1) - F.col("mult")).alias("need"),
-        F.coalesce(F.col("start"), F.lit(0)).alias("start"))
-    pending = cut_lineage(sq.where(F.col("need") > 0))
-    data = sites.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.col("site").alias("s_site"))
-    outside_parts: list[DataFrame] = []
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    level = pending.agg(F.min("start")).first()[0] or 0
-    base_width = width
-    while pending.take(1):
-        width = base_width * (2.0 ** level)
-        covers = width >= span
-        active = pending.where(F.col("start") <= F.lit(level))
-        if not covers and not active.take(1):
-            level += 1
-            continue
-        cells = data.withColumns({"cx": F.floor(F.col(f"s_{gx}") / width),
-                                  "cy": F.floor(F.col(f"s_{gy}") / width)})
-        q = active.withColumns({"qcx": F.floor(F.col(f"q_{gx}") / width),
-                                "qcy": F.floor(F.col(f"q_{gy}") / width)})
-        probes = q.select("*", F.inline(offsets)).withColumns(
-            {"cx": F.col("qcx") + F.col("dx"), "cy": F.col("qcy") + F.col("dy")})
-        cand = probes.join(cells, ["cx", "cy"], "inner").where(F.col("s_site") != F.col("q_site"))
-        cand = cand.select("q_site", "need", "qcx", "qcy", f"q_{gx}", f"q_{gy}", "s_site",
-                           _distance(cols, "q_", "s_").alias("distance"))
-        cand = cand.join(heads.withColumnRenamed("site", "s_site"), "s_site", "inner")
-        w_q = Window.partitionBy("q_site").orderBy("distance", "hid")
-        top = cand.withColumn("orank", F.row_number().over(w_q)) \
-            .where(F.col("orank") <= F.col("need"))
-        # Distance from the query to the edge of its searched block.
-        edge = F.least(F.col(f"q_{gx}") - (F.col("qcx") - 1) * width,
-                       (F.col("qcx") + 2) * width - F.col(f"q_{gx}"),
-                       F.col(f"q_{gy}") - (F.col("qcy") - 1) * width,
-                       (F.col("qcy") + 2) * width - F.col(f"q_{gy}"))
-        summary = top.groupBy("q_site", "need").agg(
-            F.count(F.lit(1)).alias("found"), F.max("distance").alias("last"),
-            F.first(edge).alias("edge"))
-        if covers:
-            ok = F.lit(True)
-        elif slack is None:
-            ok = (F.col("found") == F.col("need")) & \
-                 (F.col("last") < F.col("edge") * (1 - _EDGE_GUARD) - _EDGE_GUARD)
-        else:
-            ratio, add = slack
-            bound = F.greatest(F.col("edge") * ratio, F.col("edge") + add)
-            ok = (F.col("found") == F.col("need")) & (F.col("last") <= bound)
-        flagged = cut_lineage(
-            top.join(summary.where(ok).select("q_site"), "q_site", "inner")
-               .select(F.col("q_site").alias("site"), F.col("hid").alias("neighbour_idx"),
-                       "orank", "distance"))
-        outside_parts.append(flagged)
-        done = flagged.select(F.col("site").alias("q_site")).distinct()
-        pending = cut_lineage(pending.join(done, "q_site", "left_anti"))
-        if covers:
-            break
-        level += 1
+    # 2. Neighbours outside for sites with too few members of their own.
+    first = F.when(F.col("pos") == 1, F.greatest(F.lit(k + 1) - F.col("mult"), F.lit(0))).otherwise(0)
+    points_of = heads.join(sites, "site").select("site", "hid", *cols, first.cast("int").alias("need"))
+    outside = _outside_neighbors(points_of, cols, slack, cell_points)
 
     # 3. Members: own site first (distance 0, by id), then outside neighbours.
     pos_of = heads.select(F.col("hid").alias("id"), F.col("pos").alias("own_pos"))
@@ -212,16 +173,10 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "row_idx",
     own = own.where(F.col("rank") <= k).select(
         F.col("id").alias("row_idx"), F.col("hid").alias("neighbour_idx"), "rank",
         F.lit(0.0).alias("distance"))
-    result = own
-    if outside_parts:
-        outside = outside_parts[0]
-        for part in outside_parts[1:]:
-            outside = outside.unionByName(part)
-        far = mem.where(F.col("mult") <= k).join(outside, "site", "inner").select(
-            F.col("id").alias("row_idx"), "neighbour_idx",
-            (F.col("mult") - 1 + F.col("orank")).cast("int").alias("rank"), "distance")
-        result = own.unionByName(far)
-    return result
+    far = mem.where(F.col("mult") <= k).join(outside, "site", "inner").select(
+        F.col("id").alias("row_idx"), "neighbour_idx",
+        (F.col("mult") - 1 + F.col("orank")).cast("int").alias("rank"), "distance")
+    return own.unionByName(far)
 
 
 def standardized(points: DataFrame, cols: Sequence[str] = SMOTE_COLUMNS,
