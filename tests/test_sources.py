@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.sources import EXPORT_SCHEMA, count_data_files, read_csv_export, write_parquet
+from txnrisk.sources.inferred import read_headed_text
 
 
 def test_file_count(spark, sf0001):
@@ -57,3 +58,16 @@ def test_csv_columns_go_by_name(spark):
     inferred = read_csv_export(spark, blank_first, None)
     assert dict(inferred.dtypes) == {"_c0": "int", "city": "string", "amt": "double"}
     assert inferred.count() == 2
+
+
+def test_files_of_one_folder_may_order_their_columns_differently(spark):
+    schema = StructType.fromDDL("row_idx long, amt double, city string")
+    folder = tempfile.mkdtemp(prefix="csv folder-")
+    for name, lines in {"a": [",amt,city", "1,2.5,x", "2,3.5,y"], "b": ["city,amt,", "z,4.5,3"],
+                        "c": [",amt,city", "4,5.5,w"]}.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    rows = [(1, 2.5, "x"), (2, 3.5, "y"), (3, 4.5, "z"), (4, 5.5, "w")]
+    assert sorted(tuple(r) for r in read_csv_export(spark, folder, schema).collect()) == rows
+    texts = read_headed_text(spark, folder, schema.names, "row_idx").collect()
+    assert sorted(tuple(r) for r in texts) == [tuple(map(str, r)) for r in rows]

@@ -121,26 +121,36 @@ class FeatureModel(NamedTuple):
         return cls(spark.read.parquet(f"{path}/codes"), PipelineModel.load(f"{path}/steps"))
 
 
-def fit_feature_model(train_raw: DataFrame) -> FeatureModel:
+def fit_feature_model(train_raw: DataFrame, further: Sequence[str] = ()) -> FeatureModel:
     """Fit the feature model on a raw training export.
 
     Besides the codes it has a median imputer for inputs that may be missing
     on raw rows (``<col>_filled``), and an assembler that builds ``features``
-    in :data:`MODEL_INPUTS` order.
+    in :data:`MODEL_INPUTS` order.  ``further`` names columns of the rows that
+    are inputs too, after the others, and may be missing as well.
     """
-    base = with_code_time_features(train_raw).select(
-        *[F.col(c).cast("double").alias(c) for c in FILLED_INPUTS])
-    imputer = Imputer(inputCols=FILLED_INPUTS, outputCols=[f"{c}_filled" for c in FILLED_INPUTS],
+    filled = [*FILLED_INPUTS, *further]
+    base = with_code_time_features(train_raw).select(*[F.col(c).cast("double").alias(c) for c in filled])
+    imputer = Imputer(inputCols=filled, outputCols=[f"{c}_filled" for c in filled],
                       strategy="median", relativeError=0.001).fit(base)
-    inputs = [f"{c}_filled" if c in FILLED_INPUTS else c for c in MODEL_INPUTS]
+    inputs = [f"{c}_filled" if c in filled else c for c in (*MODEL_INPUTS, *further)]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     return FeatureModel(fit_codes(train_raw), PipelineModel([imputer, assembler]))
 
 
+def coded_inputs(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """Raw rows (batch or stream) with all model inputs, those that can be missing not yet filled."""
+    return apply_codes(with_code_time_features(df), codes)
+
+
+def filled_features(df: DataFrame, feature_model: FeatureModel) -> DataFrame:
+    """Rows with all model inputs, with missing ones filled and the ``features`` vector."""
+    wanted = feature_model.steps.stages[0].getInputCols()
+    out = feature_model.steps.transform(df.withColumns({c: F.col(c).cast("double") for c in wanted}))
+    return strip_metadata(out, ["features"])
+
+
 def prepare_for_scoring(df: DataFrame, feature_model: FeatureModel) -> DataFrame:
     """Raw rows (batch or stream) with codes, time features, filled inputs and
     the ``features`` vector; nothing is fitted here."""
-    base = with_code_time_features(df).withColumns(
-        {c: F.col(c).cast("double") for c in FILLED_INPUTS})
-    out = feature_model.steps.transform(apply_codes(base, feature_model.codes))
-    return strip_metadata(out, ["features"])
+    return filled_features(coded_inputs(df, feature_model.codes), feature_model)

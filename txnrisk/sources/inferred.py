@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from txnrisk.sources.headers import read_by_header
 
 # Types from the narrowest on, with the shape of their texts; the value must also convert.
 _SHAPES = {
@@ -15,19 +18,23 @@ _NUMBERS = ("int", "bigint", "double")
 
 
 def read_headed_text(spark: SparkSession, path: str, columns: Sequence[str], blank: str) -> DataFrame:
-    """Read a headed CSV export as text, in the order of ``columns``, whatever order the file has.
+    """Read a headed CSV export as text, in the order of ``columns``, whatever order each file has.
 
     A blank header cell means the column ``blank``.  A header that lacks one
     of the columns is an error; further columns are left out.  Texts may hold
     line breaks, so a file is read by one task: export large tables as many files.
     """
-    rows = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    names = [blank if name == f"_c{k}" else name for k, name in enumerate(rows.columns)]
-    missing = sorted(set(columns) - set(names))
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    return rows.toDF(*names).select(*columns)
+    def reader() -> DataFrameReader:
+        return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+    def load(names: list[str], files: str | list[str]) -> DataFrame:
+        missing = sorted(set(columns) - set(names))
+        if missing:
+            raise ValueError(f"{path} lacks the columns {missing}")
+        text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        return reader().schema(text).csv(files).select(*columns)
+    return read_by_header(reader, path, blank, load)
 
 
 def column_types(df: DataFrame, group_col: str) -> DataFrame:
