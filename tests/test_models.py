@@ -47,6 +47,11 @@ def test_full_search_refit_and_scoring(spark, sf001):
     assert auc >= 0.8
     assert scored.where((F.col("prediction") == 1.0) != (F.col("fraud_probability") > 0.5)).count() == 0
 
+    effects = modeling.permutation_importance(spark, sf001).collect()
+    assert sorted(r["rank"] for r in effects) == list(range(1, 12))
+    assert all(r["auc_base"] == auc for r in effects)
+    assert max(r["importance"] for r in effects) > 0.05
+
     feed_scores = modeling.batch_score(spark, sf001)
     spread = feed_scores.groupBy("trans_num").agg(
         (F.max("fraud_probability") - F.min("fraud_probability")).alias("d"))
@@ -64,6 +69,16 @@ def test_full_search_refit_and_scoring(spark, sf001):
     assert report["auc_hard"] == pytest.approx((tp / (tp + fn) + tn / (tn + fp)) / 2, abs=1e-9)
 
 
+@pytest.mark.parametrize("job, candidates", [("train_logistic", 9), ("train_random_forest", 1), ("train_gbt", 1)])
+def test_each_family_ranks_held_out_frauds(spark, sf001, job, candidates):
+    from txnrisk.plans import modeling
+
+    rows = getattr(modeling, job)(spark, sf001).collect()
+    assert len(rows) == len({r["candidate_id"] for r in rows}) == candidates
+    assert max(r["auc_score"] for r in rows) >= 0.8
+    assert all(0.5 <= r["auc_score"] <= 1 for r in rows)
+
+
 def test_saved_models_that_cannot_be_read_are_an_error(spark, tmp_path, monkeypatch):
     from txnrisk.plans import modeling
 
