@@ -17,6 +17,9 @@ KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-ran
                 "keep-alive", "proxy-authenticate", "proxy-authorization", "te", "trailer",
                 "transfer-encoding", "upgrade")
 
+#: Parts that revisits without a response are dealt to.
+MISSING_PARTS = 1 << 16
+
 
 def canonical_url(url: Column) -> Column:
     """An address without scheme, user, ``www.``, default port, fragment and final slash.
@@ -77,8 +80,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = (usable.where(is_full).groupBy(F.col("record_id").alias("refers_to"))
                  .agg(F.first("headers").alias("stored")))
     revisits = usable.where("kind = 'revisit'").select("record_id", "url_key", "captured_at", "headers")
-    joined = (revisits.join(found, ["record_id", "url_key", "captured_at"], "left")
-              .join(responses, "refers_to", "left"))
+    # Revisits without a response have no key to join on; a second one spreads them over the tasks.
+    spread = F.when(F.col("refers_to").isNull(), F.pmod(F.xxhash64("record_id"), F.lit(MISSING_PARTS))).otherwise(0)
+    joined = (revisits.join(found, ["record_id", "url_key", "captured_at"], "left").withColumn("spread", spread)
+              .join(responses.withColumn("spread", F.lit(0).cast("long")), ["refers_to", "spread"], "left"))
     return joined.select(
         "record_id", "url_key", "captured_at", "refers_to",
         F.when(F.col("refers_to").isNull(), "missing").when(_agree(), "resolved").otherwise("changed").alias("outcome"),
