@@ -1,5 +1,6 @@
 """Summaries of the model tables, corrected probabilities, loads of landed files and inferred types."""
 
+import re
 import tempfile
 
 import pytest
@@ -10,7 +11,7 @@ from txnrisk.plans.features import prepare_holdout
 from txnrisk.sources.inferred import column_types, read_headed_text
 from txnrisk.sources.schemas import FEED_SCHEMA
 from txnrisk.streaming import read_file_stream
-from txnrisk.streaming.ingest import load_new_records, loaded_table
+from txnrisk.streaming.ingest import load_new_records, loaded_table, touched_keys
 
 
 def test_model_tables_are_summarised(spark, sf0001):
@@ -53,6 +54,22 @@ def test_loads_resume_and_add_each_record_once(spark, sf0001):
     assert table.count() == table.select("trans_num").distinct().count() == feed.select("trans_num").distinct().count()
 
 
+def test_a_load_reads_only_the_days_it_touches(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="loads-")
+    feed = spark.read.schema(FEED_SCHEMA).parquet(f"{sf0001}/txn_feed.parquet")
+    stream, day, loaded = read_file_stream(spark, f"{run}/landing", FEED_SCHEMA), F.floor(F.col("unix_time") / 86_400), []
+    for low, high in ((0, 48), (48, 200), (200, 10_000)):
+        feed.where(F.col("file_seq").between(low, high - 1)).write.mode("append").parquet(f"{run}/landing")
+        loaded.append(load_new_records(stream, run, "trans_num", ["landed_at"], "file_seq", part=day).total)
+    assert loaded == [feed.where(F.col("file_seq") < n).select("trans_num").distinct().count() for n in (48, 200, 10_000)]
+    table = loaded_table(stream, run)
+    one = table.agg(F.max("part")).first()[0]
+    read = touched_keys(table, "trans_num", [one], 10)
+    assert read.count() == table.where(day == one).count() < table.count() / 4
+    filters = re.search(r"PartitionFilters: \[(.*?)\]", read._jdf.queryExecution().executedPlan().toString())
+    assert "part#" in filters[1] and "batch#" in filters[1]
+
+
 def test_headed_text_by_name_and_its_types(spark):
     folder = tempfile.mkdtemp(prefix="headed-")
     rows = [("a,\"b\"\nc ", "1", "2.5", "2024-01-02", "2024-01-02T03:04", "99999999999", ""),

@@ -9,6 +9,7 @@ no more than any other: only one partial row per key and task is shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,10 +101,8 @@ def summary_stats(df: DataFrame, group_col: str | None = None) -> DataFrame:
 
     out_schema_cols = ["column_name", "n", "mean", "stddev", "min", "q1", "median", "q3", "max",
                        "min_text", "max_text"]
-    parts = []
-    for names, cast in ((integral, "bigint"), (floating, "double")):
-        if not names:
-            continue
+
+    def numbers(names: list[str], cast: str) -> DataFrame:
         long = df.select(*groups, *[F.col(n).cast(cast).alias(n) for n in names]) \
             .unpivot(groups, names, "column_name", "v")
         # Mean of integers from an exact decimal sum: one rounding, at the end.
@@ -118,7 +117,12 @@ def summary_stats(df: DataFrame, group_col: str | None = None) -> DataFrame:
                                  **{q: F.col(q).cast("double") for q in ("q1", "median", "q3")},
                                  "min_text": F.lit(None).cast("string"),
                                  "max_text": F.lit(None).cast("string")})
-        parts.append(part.select(*groups, *out_schema_cols))
+        return part.select(*groups, *out_schema_cols)
+
+    # Both kinds run several jobs; neither waits for the other.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        kinds = [pool.submit(numbers, names, cast) for names, cast in ((integral, "bigint"), (floating, "double")) if names]
+        parts = [kind.result() for kind in kinds]
     if strings:
         long = df.select(*groups, *strings).unpivot(groups, strings, "column_name", "v")
         part = long.groupBy(*groups, "column_name").agg(
