@@ -77,13 +77,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
              .join(days, ["url_key", "day"])
              .select("record_id", "captured_at", "url_key",
                      F.coalesce("today", "carried")["record_id"].alias("refers_to")).distinct())
-    responses = (usable.where(is_full).groupBy(F.col("record_id").alias("refers_to"))
-                 .agg(F.first("headers").alias("stored")))
+    # Revisits without a response have no id to join on; a number beside it spreads them over the tasks.
+    part = F.when(F.col("refers_to").isNull(), F.pmod(F.xxhash64("record_id"), F.lit(MISSING_PARTS)) + 1).otherwise(0)
+    responses = (usable.where(is_full).groupBy(F.struct(F.col("record_id").alias("id"), F.lit(0).cast("long").alias("part"))
+                                               .alias("source")).agg(F.first("headers").alias("stored")))
     revisits = usable.where("kind = 'revisit'").select("record_id", "url_key", "captured_at", "headers")
-    # Revisits without a response have no key to join on; a second one spreads them over the tasks.
-    spread = F.when(F.col("refers_to").isNull(), F.pmod(F.xxhash64("record_id"), F.lit(MISSING_PARTS))).otherwise(0)
-    joined = (revisits.join(found, ["record_id", "url_key", "captured_at"], "left").withColumn("spread", spread)
-              .join(responses.withColumn("spread", F.lit(0).cast("long")), ["refers_to", "spread"], "left"))
+    joined = (revisits.join(found, ["record_id", "url_key", "captured_at"], "left")
+              .withColumn("source", F.struct(F.col("refers_to").alias("id"), part.cast("long").alias("part")))
+              .join(responses, "source", "left"))
     return joined.select(
         "record_id", "url_key", "captured_at", "refers_to",
         F.when(F.col("refers_to").isNull(), "missing").when(_agree(), "resolved").otherwise("changed").alias("outcome"),
