@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from txnrisk.llm import near_duplicates as near_duplicates_module
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.near_duplicates import near_duplicates, shingle_sets, without_near_duplicates
 from txnrisk.llm.phrase_index import build_index, covered_words, find_passages, without_benchmark_passages
@@ -84,6 +85,30 @@ def test_near_duplicates_equal_brute_force(documents, shingle):
         k: (len(sets[k]), want[k], want[k] == k) for k in range(len(texts))}
 
 
+def template_pages(count):
+    """Pages of which two thirds are the same words; every tenth page is a near copy of the one before."""
+    draw, shared = random.Random(count), [f"menu{k}" for k in range(160)]
+    pages = []
+    for k in range(count):
+        own = [f"w{draw.randrange(10 ** 9)}" for _ in range(40)]
+        pages.append(pages[-1][:-1] + own[:1] if k % 10 == 9 else shared + own)
+    return [" ".join(p) for p in pages]
+
+
+def test_pages_of_one_template_are_not_compared_in_pairs(documents, monkeypatch):
+    compared, meet = [], near_duplicates_module._rarest_shingles
+
+    def counting(sets, percent):
+        keys = meet(sets, percent)
+        compared.append(keys.groupBy("band").count().selectExpr("sum(count * count)").first()[0] or 0)
+        return keys
+    monkeypatch.setattr(near_duplicates_module, "_rarest_shingles", counting)
+    for count in (300, 1_200):
+        rows = near_duplicates(documents(enumerate(template_pages(count))), shingle=2).collect()
+        assert {r.doc_id: r.component_id for r in rows} == {k: k - (k % 10 == 9) for k in range(count)}
+    assert 0 < compared[1] < 6 * compared[0]
+
+
 def test_one_of_each_group_stays(documents, odd_documents):
     kept = without_near_duplicates(documents([(4, "a b c d e f"), (2, "a b c d e f"), (9, "other words")]))
     assert sorted(r.doc_id for r in kept.collect()) == [2, 9]

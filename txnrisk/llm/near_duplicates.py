@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.tables import content_key, read, stored
+from txnrisk.llm.tables import content_key, join_groups, read, stored
 from txnrisk.llm.words import WHITE_SPACE, mix, shingle_hashes, words_of
 
 #: Signature values in a band, and groups of permutations.  Each group gives a
@@ -29,6 +29,8 @@ BAND_ROWS = 6
 BAND_GROUPS = 21
 #: Longs of the parity sketch, see :func:`_may_match`.
 PARITY_LONGS = 16
+#: Up to so many members apart from a band's main component are compared with the whole band.
+FEW_APART = 16
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(77)).integers(
     0, 1 << 31, BAND_ROWS * BAND_GROUPS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -51,15 +53,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of null ids only has a null ``component_id`` and is kept.  Rows that repeat
     an id are kept or dropped alike.
 
-    A bucket is never expanded into all its pairs.  Members are first compared
-    with the bucket's smallest member; then only those that are still apart
-    from the bucket's main component are compared with the others.
+    A band is never expanded into all its pairs.  Members are first compared
+    with the band's smallest member; then only those that are still apart
+    from the band's main component are compared with the others.  Where many
+    are apart, as with pages that share a template and little else, members
+    meet only if they agree in one of their rarest shingles.
     """
     sketches = stored(_sketches(docs, id_col, text_col, shingle, carry))
     filled = sketches.where("n_shingles > 0")
-    sets = (filled.groupBy("low_digest", "high_digest", "n_shingles")
-            .agg(F.min("row").alias("node"), F.min(id_col).alias("smallest")))
-    sets = stored(sets)
+    digests = ["low_digest", "high_digest", "n_shingles"]
+    sets = stored(filled.groupBy(digests).agg(F.min("row").alias("node"), F.min(id_col).alias("smallest"),
+                                              F.count("*").alias("copies")))
 
     nodes = filled.join(sets.select(F.col("node").alias("row")), "row", "left_semi")
     banded = nodes.select("row", F.explode("bands").alias("band"))
@@ -76,16 +80,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .where(_may_match(percent)).select("a", "b"))
     links = stored(_confirmed(to_first, candidates, percent))
     groups = connected_components(links)
-    apart = stored(_confirmed(_pairs_apart(members, groups, brief, percent), candidates, percent))
+    mixed = stored(_mixed_bands(members, groups))
+    crowded = mixed.where(F.col("apart") > FEW_APART).select("row").distinct()
+    rare = _mixed_bands(_rarest_shingles(candidates.join(crowded, "row", "left_semi"), percent), groups)
+    apart = (_pairs_apart(mixed.where(F.col("apart") <= FEW_APART), brief, percent)
+             .union(_pairs_apart(rare, brief, percent)).distinct())
+    apart = stored(_confirmed(apart, candidates, percent))
     groups = connected_components(groups.toDF("a", "b").union(apart))
 
-    found = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = found.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    found = (found.join(smallest, "component")
-             .select("low_digest", "high_digest", "n_shingles", "component_id"))
+    found = stored(sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    smallest = stored(found.groupBy("component").agg(F.min("smallest").alias("component_id"),
+                                                     F.count("*").alias("sets")))
+    found = stored(join_groups(found, smallest, ["component"], "sets").select(*digests, "copies", "component_id"))
     empty = sketches.where("n_shingles = 0").withColumn("component_id", F.col(id_col))
     columns = [id_col, *carry, "n_shingles", "component_id"]
-    return (filled.join(found, ["low_digest", "high_digest", "n_shingles"]).select(columns)
+    return (join_groups(filled, found, digests, "copies").select(columns)
             .union(empty.select(columns))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
@@ -204,25 +213,55 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFra
             .select("a", "b"))
 
 
-def _pairs_apart(members: DataFrame, groups: DataFrame, brief: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band, may match, and are still in different components.
+def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the bands that hold several components.
 
-    In each band only the members outside its most frequent component are
-    compared, with all members of other components.
+    Each comes with its component, the band's most frequent one (``main``),
+    and how many members of the band are ``apart`` from that.
     """
     placed = (members.join(groups.withColumnRenamed("node", "row"), "row", "left")
               .select("band", "row", F.coalesce("component", "row").alias("component")))
     main = (placed.groupBy("band", "component").count().groupBy("band")
-            .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1").select("band", F.col("main.component").alias("main")))
-    placed = stored(placed.join(main, "band").join(brief, "row"))
-    all_members = _side(placed.drop("main"), "b").withColumnRenamed("band_b", "band")
+            .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
+            .where("size > main.count")
+            .select("band", F.col("main.component").alias("main"), F.expr("size - main.count").alias("apart")))
+    return placed.join(main, "band")
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(band, row): each set's rarest shingles, so many that no two sets that match share none.
+
+    Sets of n shingles that agree by p percent have at least p percent of n in
+    common.  In one order of all shingles, the first that they have in common
+    therefore stands among the first ``n - p * n / 100 + 1`` of both.  Rare
+    shingles come first, so few sets meet.  Those that only one set has take
+    up places and are not returned.
+    """
+    rows = sets.select("row", "n_shingles", F.explode(F.array_distinct("shingles")).alias("band"))
+    counts = stored(rows.groupBy("band").agg(F.count("*").alias("holders")).where("holders > 1"))
+    shared = (join_groups(rows, counts, ["band"], "holders").groupBy("row", "n_shingles")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "band"))).alias("shared")))
+    places = F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1
+    left = (places - F.col("n_shingles") + F.size("shared")).cast("int")
+    return (shared.where(left > 0)
+            .select("row", F.explode(F.slice("shared", F.lit(1), left)).alias("one"))
+            .select(F.col("one.band").alias("band"), "row"))
+
+
+def _pairs_apart(mixed: DataFrame, brief: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a band, may match, and are in different components.
+
+    In each band only the members outside its main component are compared,
+    with all members of other components.
+    """
+    placed = stored(mixed.join(brief, "row"))
+    all_members = _side(placed.drop("main", "apart"), "b").withColumnRenamed("band_b", "band")
     outside = _side(placed.where("component <> main"), "a").withColumnRenamed("band_a", "band")
     return (outside.join(all_members, "band")
             .where((F.col("component_a") != F.col("component_b"))
                    & ((F.col("component_b") == F.col("main_a")) | (F.col("a") < F.col("b")))
                    & _may_match(percent))
-            .select("a", "b").distinct())
+            .select("a", "b"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
