@@ -222,6 +222,22 @@ def test_passages_need_no_capitals_or_marks(documents):
     assert got == without_passages(texts, 25)
 
 
+def test_lines_and_parts_of_lines_go_alike(documents):
+    draw = random.Random(12)
+    lines = [" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(n)) for n in (8, 24, 25, 26, 30, 45, 60, 3)]
+    texts = []
+    for k in range(50):
+        own = [" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(draw.choice([4, 30]))) for _ in range(3)]
+        chosen = [x if draw.random() < 0.7 else x.upper().replace(" ", " \t") for x in draw.sample(lines, 4)]
+        if draw.random() < 0.4:
+            # Part of a line, glued to other words.
+            chosen[0] = own[0] + " " + " ".join(chosen[0].split()[:draw.randrange(20, 50)])
+        texts.append((k, "\n".join(draw.sample(own + chosen, 7))))
+    texts.append((60, texts[7][1]))
+    got = {r.doc_id: r.text.split() for r in remove_repeated_passages(documents(texts)).collect()}
+    assert got == without_passages(texts, 25)
+
+
 def test_known_words_in_a_new_order_stay(documents):
     draw, names = random.Random(4), [f"NAME{k}" for k in range(50)]
     texts = {k: " ".join(draw.sample(names, 50)) for k in range(20)}

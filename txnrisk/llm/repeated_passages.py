@@ -1,17 +1,22 @@
-"""Removal of passages that repeat across documents, word by word.
-
-A passage repeats where a window of ``min_words`` words stood earlier, whatever
-its letters, marks and line ends.  Windows start at every word, too many to
-compare all of them over all documents.  Each window therefore has an anchor,
-the run of a few words with the smallest hash inside it.  Equal windows have
-equal anchors, and only one run in about nine is an anchor, so first the
-anchors are compared, and then all windows whose anchor stands in several
-documents.  The copy in the document with the smallest id stays.
+"""Removal of passages that repeat across documents: whole lines, then runs of words.
+
+Every line of at least ``min_words`` words is hashed without regard to capitals
+and white space, the digests are grouped over all documents, and the line stays
+in the document with the smallest id.  That finds most repeated text at the
+price of one digest per line.
+
+Other passages begin or end inside a line.  They repeat where a window of
+``min_words`` words stood earlier, outside the lines that go anyway.  Windows
+start at every word, too many to compare all of them over all documents.  Each
+window therefore has an anchor, the run of a few words with the smallest hash
+inside it.  Equal windows have equal anchors, and only one run in about nine is
+an anchor, so first the anchors are compared, and then all windows whose anchor
+stands in several documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.tables import map_batches, read, stored
+from txnrisk.llm.tables import join_groups, map_batches, read, stored
 from txnrisk.llm.words import WHITE_SPACE, Words, sequence_hashes, shingle_hashes, words_of
 
 #: Fewest words that count as a repeated passage.
@@ -43,6 +48,30 @@ class Windows:
         #: Offsets of the texts' windows.
         self.bounds = np.searchsorted(self.first, words.bounds)
         self.owners = np.repeat(np.arange(len(words.counts)), np.diff(self.bounds))
+        self._find_lines(words)
+
+    def _find_lines(self, words: Words) -> None:
+        """Digests of the lines with a window or more, and the line around each window."""
+        feeds = np.searchsorted(np.flatnonzero(words.data == 0x0A), words.starts)
+        opens = np.ones(len(feeds), dtype=bool)
+        opens[1:] = (feeds[1:] != feeds[:-1]) | (np.diff(words.owners) > 0)
+        starts = np.flatnonzero(opens)
+        ends = np.append(starts[1:], len(feeds))[:len(starts)]
+        long = ends - starts >= self.size
+        self.lines = sequence_hashes(self.words, starts[long], ends[long]).view(np.int64)
+        #: Offsets of the texts' lines.
+        self.line_bounds = np.searchsorted(starts[long], words.bounds)
+        number = np.where(long, np.cumsum(long) - 1, -1)[np.cumsum(opens) - 1]
+        last = self.first + self.size - 1
+        #: Number of the line that holds the whole window, or -1.
+        self.line = np.where(np.cumsum(opens)[self.first] == np.cumsum(opens)[last], number[self.first], -1)
+
+    def inside(self, text: int, digests: np.ndarray) -> np.ndarray:
+        """Whether each window of a text lies in one of the lines with these digests."""
+        low, high = self.line_bounds[text:text + 2]
+        chosen = np.append(np.isin(self.lines[low:high], digests), False)
+        line = self.line[self.bounds[text]:self.bounds[text + 1]]
+        return chosen[np.where(line < 0, high, line) - low]
 
     def anchors(self) -> np.ndarray:
         """The smallest hash of a few neighbouring words in each window."""
@@ -62,47 +91,55 @@ class Windows:
         return out
 
 
-def _hash_lists(frame: DataFrame, size: int, choose: Callable[[Windows, pa.Array | None], tuple]) -> DataFrame:
-    """Id and chosen hashes of each text; ``frame`` has an id, a text and maybe a list for the choice.
-
-    ``choose`` gets the windows of some texts and their lists, and returns a
-    hash per window and whether to keep it.
-    """
-    schema = T.StructType([frame.schema[0], T.StructField("hashes", T.ArrayType(T.LongType()))])
+def _lines_and_anchors(frame: DataFrame, size: int) -> DataFrame:
+    """Digests of the long lines, and anchors of all windows, of each (id, text)."""
+    schema = T.StructType([frame.schema[0], T.StructField("lines", T.ArrayType(T.LongType())),
+                           T.StructField("anchors", T.ArrayType(T.LongType()))])
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in words_of(batch.column(1), WHITE_SPACE):
-            n = len(words.counts)
             windows = Windows(words, size)
-            lists = batch.column(2).slice(words.first, n) if batch.num_columns > 2 else None
-            hashes, keep = choose(windows, lists)
-            bounds = np.append(0, np.cumsum(keep))[windows.bounds].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, n),
-                                              pa.ListArray.from_arrays(bounds, hashes[keep])], schema.names)
+            anchors = windows.anchors()
+            # Neighbours with the same anchor give it once.
+            keep = np.ones(len(anchors), dtype=bool)
+            keep[1:] = (anchors[1:] != anchors[:-1]) | (windows.owners[1:] != windows.owners[:-1])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(words.first, len(words.counts)), _lists(windows.line_bounds, windows.lines),
+                _lists(np.append(0, np.cumsum(keep))[windows.bounds], anchors[keep])], schema.names)
     return map_batches(frame, run, schema)
 
 
-def _anchors(windows: Windows, _: None) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors of all windows; neighbours with the same one give it once."""
-    anchors = windows.anchors()
-    keep = np.ones(len(anchors), dtype=bool)
-    keep[1:] = (anchors[1:] != anchors[:-1]) | (windows.owners[1:] != windows.owners[:-1])
-    return anchors, keep
+def _windows_at(frame: DataFrame, size: int) -> DataFrame:
+    """The windows of each (id, text, anchors, lines) at the anchors and outside the lines."""
+    schema = T.StructType([frame.schema[0], T.StructField("windows", T.ArrayType(T.LongType()))])
+
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for words in words_of(batch.column(1), WHITE_SPACE):
+            n = len(words.counts)
+            windows = Windows(words, size)
+            anchors, keep = windows.anchors(), np.zeros(len(windows.hashes), dtype=bool)
+            for k, (a, b) in enumerate(zip(windows.bounds[:-1], windows.bounds[1:], strict=True)):
+                keep[a:b] = np.isin(anchors[a:b], batch.column(2)[words.first + k].values)
+                lines = batch.column(3)[words.first + k]
+                if lines.is_valid:
+                    keep[a:b] &= ~windows.inside(k, lines.values)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(words.first, n),
+                _lists(np.append(0, np.cumsum(keep))[windows.bounds], windows.hashes[keep])], schema.names)
+    return map_batches(frame, run, schema)
 
 
-def _windows_at(windows: Windows, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor is in the text's list."""
-    anchors = windows.anchors()
-    keep = [np.isin(anchors[a:b], own.values) for a, b, own in zip(
-        windows.bounds[:-1], windows.bounds[1:], lists, strict=True)]
-    return windows.hashes, np.concatenate(keep)
+def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
-def _in_several(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of (id, hash), and the hashes that stand under several ids with the smallest id."""
-    rows = lists.select("id", F.explode("hashes").alias("hash"))
-    return rows, (rows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                  .where("first <> last").select("hash", "first"))
+def _in_several(lists: DataFrame, column: str) -> DataFrame:
+    """(id, hash, first) of the hashes in a list column that stand under several ids; ``first`` is the smallest."""
+    rows = lists.select("id", F.explode(column).alias("hash"))
+    shared = (rows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                       F.count("*").alias("places"))
+              .where("first <> last").select("hash", "first", "places"))
+    return join_groups(rows, stored(shared), ["hash"], "places").select("id", "hash", "first")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -117,10 +154,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     compared with themselves, and null texts stay null.
     """
     frame = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
-    anchors, shared = _in_several(stored(_hash_lists(frame, min_words, _anchors)))
-    places = anchors.join(shared, "hash").groupBy("id").agg(F.collect_set("hash").alias("anchors"))
-    windows, repeated = _in_several(stored(_hash_lists(frame.join(places, "id"), min_words, _windows_at)))
-    cuts = (windows.join(repeated, "hash").where("id <> first")
+    lists = stored(_lines_and_anchors(frame, min_words))
+    lines = stored(_in_several(lists, "lines").where("id <> first").select("id", "hash").distinct())
+    places = (_in_several(lists, "anchors").groupBy("id").agg(F.collect_set("hash").alias("anchors"))
+              .join(lines.groupBy("id").agg(F.collect_list("hash").alias("lines")), "id", "left"))
+    windows = stored(_windows_at(frame.join(places, "id"), min_words))
+    cuts = (_in_several(windows, "windows").where("id <> first").select("id", "hash").union(lines)
             .groupBy(F.col("id").alias("__id")).agg(F.collect_set("hash").alias("__later")))
     names = [c for c in docs.columns if c != removed_col]
     joined = docs.select(*names).join(cuts, F.col(id_col) == F.col("__id"), "left").select(*names, "__later")
@@ -148,7 +187,8 @@ def _cut(texts: pa.Array, later: pa.Array, min_words: int) -> Iterator[tuple[int
         gone = windows.again()
         for k, (a, b) in enumerate(zip(windows.bounds[:-1], windows.bounds[1:], strict=True)):
             if later[words.first + k].is_valid:
-                gone[a:b] |= np.isin(windows.hashes[a:b], later[words.first + k].values)
+                own = later[words.first + k].values
+                gone[a:b] |= np.isin(windows.hashes[a:b], own) | windows.inside(k, own)
             if not gone[a:b].any():
                 continue
             # Windows that overlap or touch are one passage.
