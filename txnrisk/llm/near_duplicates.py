@@ -29,8 +29,6 @@ BAND_ROWS = 6
 BAND_GROUPS = 21
 #: Longs of the parity sketch, see :func:`_may_match`.
 PARITY_LONGS = 16
-#: Up to so many members apart from a band's main component are compared with the whole band.
-FEW_APART = 16
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(77)).integers(
     0, 1 << 31, BAND_ROWS * BAND_GROUPS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -54,10 +52,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     an id are kept or dropped alike.
 
     A band is never expanded into all its pairs.  Members are first compared
-    with the band's smallest member; then only those that are still apart
-    from the band's main component are compared with the others.  Where many
-    are apart, as with pages that share a template and little else, members
-    meet only if they agree in one of their rarest shingles.
+    with the band's smallest member.  Members of bands that still hold several
+    components, as with pages that share a template and little else, then meet
+    only if they agree in one of their rarest shingles.
     """
     sketches = stored(_sketches(docs, id_col, text_col, shingle, carry))
     filled = sketches.where("n_shingles > 0")
@@ -80,12 +77,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .where(_may_match(percent)).select("a", "b"))
     links = stored(_confirmed(to_first, candidates, percent))
     groups = connected_components(links)
-    mixed = stored(_mixed_bands(members, groups))
-    crowded = mixed.where(F.col("apart") > FEW_APART).select("row").distinct()
-    rare = _mixed_bands(_rarest_shingles(candidates.join(crowded, "row", "left_semi"), percent), groups)
-    apart = (_pairs_apart(mixed.where(F.col("apart") <= FEW_APART), brief, percent)
-             .union(_pairs_apart(rare, brief, percent)).distinct())
-    apart = stored(_confirmed(apart, candidates, percent))
+    mixed = stored(_mixed_bands(members, groups).select("row").distinct())
+    rarest = stored(_rarest_shingles(candidates.join(mixed, "row", "left_semi"), percent))
+    apart = stored(_confirmed(_pairs_apart(_mixed_bands(rarest, groups), brief, percent), candidates, percent))
     groups = connected_components(groups.toDF("a", "b").union(apart))
 
     found = stored(sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -216,15 +210,13 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFra
 def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of the bands that hold several components.
 
-    Each comes with its component, the band's most frequent one (``main``),
-    and how many members of the band are ``apart`` from that.
+    Each comes with its component and the band's most frequent one (``main``).
     """
     placed = (members.join(groups.withColumnRenamed("node", "row"), "row", "left")
               .select("band", "row", F.coalesce("component", "row").alias("component")))
     main = (placed.groupBy("band", "component").count().groupBy("band")
-            .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
-            .where("size > main.count")
-            .select("band", F.col("main.component").alias("main"), F.expr("size - main.count").alias("apart")))
+            .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+            .where("parts > 1").select("band", F.col("main.component").alias("main")))
     return placed.join(main, "band")
 
 
@@ -255,13 +247,13 @@ def _pairs_apart(mixed: DataFrame, brief: DataFrame, percent: int) -> DataFrame:
     with all members of other components.
     """
     placed = stored(mixed.join(brief, "row"))
-    all_members = _side(placed.drop("main", "apart"), "b").withColumnRenamed("band_b", "band")
+    all_members = _side(placed.drop("main"), "b").withColumnRenamed("band_b", "band")
     outside = _side(placed.where("component <> main"), "a").withColumnRenamed("band_a", "band")
     return (outside.join(all_members, "band")
             .where((F.col("component_a") != F.col("component_b"))
                    & ((F.col("component_b") == F.col("main_a")) | (F.col("a") < F.col("b")))
                    & _may_match(percent))
-            .select("a", "b"))
+            .select("a", "b").distinct())
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
