@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is its smallest node.  Each round attaches every node's
     larger neighbours, then its smaller ones, to its smallest neighbour, so
     the links turn into one star per component after a number of rounds that
-    grows with the logarithm of the longest chain.  A node with very many
-    links is grouped with partial aggregation and never gathered in one task.
+    grows with the logarithm of the longest chain.  The smallest neighbour of a
+    node with very many links comes from partial aggregation; the join that
+    hands it to the links relies on adaptive execution to split such a node.
     """
     edges = stored(_toward_smaller(links))
     before = None
