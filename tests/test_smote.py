@@ -123,6 +123,17 @@ def test_synthetic_values_between_parents(spark, sf001):
     assert out.where("NOT is_synthetic").count() == base.count()
 
 
+def test_copies_are_made_after_all_joins(spark):
+    # Synthetic rows are as many as the majority: no join may shuffle or broadcast them.
+    few = frame(spark, {i: (float(i), 30.0 + i, -100.0, 31.0, -99.0) for i in range(6)})
+    many = frame(spark, {100 + i: (float(i), 30.0, -100.0, 31.0, -99.0) for i in range(2000)}, label=0)
+    out = sm.smote(few.union(many), k=3)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan
+    assert "Join" not in plan[:plan.index("explode(sequence")]
+    assert out.groupBy("is_fraud").count().select("count").distinct().count() == 1
+
+
 def test_no_pairs_beyond_block_for_isolated_clusters(spark):
     # Two far-apart clusters: every neighbour comes from the own cluster.
     points = {i: (float(i % 5), 30.0, -100.0, 30.0, -100.0) for i in range(20)}
