@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnrisk.operators.cards import clean_name
 from txnrisk.sources.sinks import path_exists
 
 HOUR_S = 3600
 ALERTS = "cc_num bigint, hour bigint, transactions bigint, merchants bigint, raised_by int"
-# Each payment of a card and hour with the first file that held it, and the merchants.
-_STATE = "payments array<string>, files array<int>, merchants array<string>"
 
 
 def busy_card_alerts(stream: DataFrame, run_dir: str, n: int = 3) -> DataFrame:
@@ -30,26 +24,22 @@ def busy_card_alerts(stream: DataFrame, run_dir: str, n: int = 3) -> DataFrame:
     folder of its own, so a batch that is repeated after a stop rewrites the
     same alerts.  A later call with the same ``run_dir`` goes on from there.
     """
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        payments, files, merchants = state.get if state.exists else ([], [], [])
-        first, names = dict(zip(payments, files)), set(merchants)
-        for frame in frames:
-            for payment, file_seq in frame.groupby("trans_num")["file_seq"].min().items():
-                first[payment] = min(int(file_seq), first.get(payment, int(file_seq)))
-            names.update(frame["merchant"])
-        state.update((list(first), list(first.values()), sorted(names)))
-        if len(first) >= n:
-            yield pd.DataFrame({"cc_num": [key[0]], "hour": [key[1]],
-                                "transactions": [len(first)], "merchants": [len(names)],
-                                "raised_by": [sorted(first.values())[n - 1]]})
-
     def emit(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run_dir}/alerts/batch={number}")
 
     hour = (F.floor(F.col("unix_time") / HOUR_S) * HOUR_S).alias("hour")
-    alerts = (stream.select("cc_num", hour, "trans_num", clean_name("merchant").alias("merchant"), "file_seq")
-              .groupBy("cc_num", "hour")
-              .applyInPandasWithState(update, ALERTS, _STATE, "update", GroupStateTimeout.NoTimeout))
+    delivery = F.when(F.col("trans_num").isNotNull(), F.struct("trans_num", "file_seq"))
+    cards = (stream.select("cc_num", hour, delivery.alias("delivery"), clean_name("merchant").alias("merchant"))
+             .groupBy("cc_num", "hour").agg(F.array_sort(F.collect_set("delivery")).alias("deliveries"),
+                                            F.collect_set("merchant").alias("merchants"))
+             .where(F.size("deliveries") >= n))
+    # Sorted, the first delivery of a payment follows one of another payment.
+    first = F.filter("deliveries", lambda d, i: (i == 0) | (
+        d["trans_num"] != F.get("deliveries", i - 1)["trans_num"]))
+    files = cards.withColumn("files", F.array_sort(F.transform(first, lambda d: d["file_seq"])))
+    alerts = files.where(F.size("files") >= n).select(
+        "cc_num", "hour", F.size("files").cast("bigint").alias("transactions"),
+        F.size("merchants").cast("bigint").alias("merchants"), F.col("files")[n - 1].alias("raised_by"))
     (alerts.writeStream.outputMode("update").foreachBatch(emit)
      .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
     return raised_alerts(stream, run_dir)
