@@ -105,3 +105,9 @@ def test_a_search_belongs_to_its_input_files(spark, sf0001, tmp_path):
     assert modeling._search_path(spark, str(tmp_path)) == before
     spark.read.parquet(f"{sf0001}/txn_train.parquet").limit(10).write.mode("append").parquet(f"{tmp_path}/txn_train.parquet")
     assert modeling._search_path(spark, str(tmp_path)) != before
+
+
+@pytest.mark.parametrize("family", ["random_forest", "gradient_boosted_trees"])
+def test_tree_fits_keep_no_node_ids(spark, family):
+    # They would take memory for each tree and row.
+    assert not tr.estimator(tr.Candidate(1, family)).getCacheNodeIds()
