@@ -129,3 +129,17 @@ def test_approximate_quantiles_within_rank_error(spark, sf001):
             hi = sum(1 for x in vals if x <= v)
             assert lo - tol <= p * n <= hi + tol
         assert r["q25"] <= r["q50"] <= r["q75"] <= r["q99"]
+
+
+def test_exact_quartiles_read_their_input_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    rows = spark.range(1000).selectExpr("id % 2 AS g", "id AS v").mapInPandas(counted, "g bigint, v bigint")
+    found = exact_quantiles(rows, ["g"], "v", {"q1": 0.25, "median": 0.5}).orderBy("g").collect()
+    assert [tuple(r) for r in found] == [(0, 248, 498), (1, 249, 499)]
+    assert read.value == 2000
