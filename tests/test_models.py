@@ -111,3 +111,11 @@ def test_a_search_belongs_to_its_input_files(spark, sf0001, tmp_path):
 def test_tree_fits_keep_no_node_ids(spark, family):
     # They would take memory for each tree and row.
     assert not tr.estimator(tr.Candidate(1, family)).getCacheNodeIds()
+
+
+def test_training_sets_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(tr, "PARTITION_ROWS", 1000)
+    uneven = spark.range(0, 9000, 1, 1).union(spark.range(0, 1000, 1, 15))
+    sizes = [r["count"] for r in tr.fitting_set(uneven).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 10_000
+    assert max(sizes) <= 1010

@@ -98,25 +98,20 @@ def fraud_probability(scored: DataFrame) -> DataFrame:
                                "prediction": F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))})
 
 
-# Bytes per training row (11 doubles in a dense vector plus the label and
-# row overhead) and the target bytes per partition of a training set.
-_ROW_BYTES = 160
-_PARTITION_BYTES = 128 * 1024 * 1024
+#: Most rows in a partition of a training set.  A forest of 50 trees keeps about
+#: 350 bytes of each in memory, and every pass sends node statistics per partition.
+PARTITION_ROWS = 400_000
 
 
 def fitting_set(vectors: DataFrame) -> DataFrame:
-    """Checkpoint a training set and size its partitions for iterative fits.
+    """Checkpoint a training set, dealt evenly over partitions for iterative fits.
 
     Tree and logistic fits run one job per level or iteration over the same
-    rows, so many small partitions cost scheduling time on every pass.  The
-    set is merged (a narrow coalesce, no shuffle) to about 128 MB per
-    partition, and never below one partition per core.
+    rows, and each waits for its largest partition.  There is one partition
+    per core, more when they would hold over :data:`PARTITION_ROWS` rows.
     """
-    cut = cut_lineage(vectors)
-    rows = cut.count()
-    cores = cut.sparkSession.sparkContext.defaultParallelism
-    target = max(cores, -(-rows * _ROW_BYTES // _PARTITION_BYTES))
-    return cut.coalesce(target) if cut.rdd.getNumPartitions() > target else cut
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return cut_lineage(vectors.repartition(max(cores, -(-vectors.count() // PARTITION_ROWS))))
 
 
 def fit(c: Candidate, train_vec: DataFrame, seed: int = MODEL_SEED) -> PipelineModel:
