@@ -36,6 +36,20 @@ def test_roc_curve_points(tied):
     assert fprs == sorted(fprs)
 
 
+def test_roc_area_over_many_ranges_equals_all_pairs(spark):
+    sc = spark.sparkContext
+    rows = [((i * 7919 % 400) / 400 if i % 11 else None, int(i * 31 % 97 < 20)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "score double, label int").repartition(5)
+    sc.setJobGroup("areas", "building the query")
+    area = curves.roc_auc(df, "score")
+    built = sc.statusTracker().getJobIdsForGroup("areas")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert not built  # scores are read once, when the area is asked for
+    high, low = ([s for s, y in rows if s is not None and y == label] for label in (1, 0))
+    won = sum(1.0 if h > s else 0.5 if h == s else 0.0 for h in high for s in low)
+    assert area.first()["auc"] == won / (len(high) * len(low))
+
+
 def test_single_class_gives_null_areas_and_no_curve(spark):
     df = spark.createDataFrame([(0.2, 0), (0.4, 0)], "score double, label int")
     assert curves.roc_auc(df, "score").first()["auc"] is None
