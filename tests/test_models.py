@@ -119,3 +119,15 @@ def test_training_sets_are_dealt_evenly(spark, monkeypatch):
     sizes = [r["count"] for r in tr.fitting_set(uneven).groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 10 and sum(sizes) == 10_000
     assert max(sizes) <= 1010
+
+
+def test_training_sets_are_computed_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            made.add(len(frame))
+            yield frame
+
+    assert tr.fitting_set(spark.range(0, 1000, 1, 4).mapInPandas(counted, "id bigint")).count() == 1000
+    assert made.value == 1000
